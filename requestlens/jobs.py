@@ -9,11 +9,19 @@ write under a fresh folder inside the session's `spark.checkpoint.dir`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from requestlens.plans import analyses as A
+from requestlens.plans import history as H
+from requestlens.plans import landing as L
+from requestlens.plans import merge as G
 from requestlens.plans import model as M
+from requestlens.plans import publish as P
+from requestlens.plans import quality as Q
+from requestlens.plans import reports as R
 from requestlens.plans import snapshot as S
-from requestlens.sources.tables import read_history
+from requestlens.sources.tables import read_history, read_pages, read_runs
+from requestlens.workspace import new_run_dir
 
 
 def _star(spark: SparkSession, tables_dir: str) -> M.StarSchema:
@@ -123,3 +131,176 @@ def season_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.season_daily_counts(_star(spark, tables_dir).view)
+
+
+def busiest_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.busiest_addresses(_star(spark, tables_dir).view)
+
+
+def burst_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.burst_weeks(_star(spark, tables_dir).view)
+
+
+# --- quality and publication ------------------------------------------------
+
+
+def check_min_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_min_year(_star(spark, tables_dir).dim_date)
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_accepted_values(_star(spark, tables_dir).fact)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_unique(read_history(spark, tables_dir), extract_id=1)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return Q.quality_report(star.dim_date, star.fact)
+
+
+def gated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish into a fresh folder; a failed gate returns the report instead of raising."""
+    target = new_run_dir(spark, "published")
+    return P.gated_publish(read_history(spark, tables_dir), target, raise_on_failure=False)
+
+
+def publish_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = read_history(spark, tables_dir)
+    pages = read_pages(spark, tables_dir)
+    landed = L.landed_as_history(L.land_pages(pages), pages)
+    target = new_run_dir(spark, "published")
+    return G.publish_incremental(
+        S.current_requests(history), landed, target, raise_on_failure=False
+    )
+
+
+# --- reports on the snapshot and the model ----------------------------------
+
+
+def _scope_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.filter_scope(S.current_requests(read_history(spark, tables_dir)))
+
+
+def closed_before_created(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.closed_before_created(S.current_requests(read_history(spark, tables_dir)))
+
+
+def malformed_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.malformed_values_report(read_history(spark, tables_dir))
+
+
+def address_zip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return R.address_zip_conflicts(_scope_snapshot(spark, tables_dir), star.dim_location)
+
+
+def shared_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.shared_coordinates(_star(spark, tables_dir).dim_location)
+
+
+def scope_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.scope_exclusions(S.current_requests(read_history(spark, tables_dir)))
+
+
+def long_text_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.long_text_loss(S.current_requests(read_history(spark, tables_dir)))
+
+
+def open_request_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.open_request_aging(_star(spark, tables_dir).clean)
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.category_spellings(S.current_requests(read_history(spark, tables_dir)))
+
+
+def category_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return R.category_month_counts(star.fact, star.dim_date)
+
+
+def resolution_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.resolution_time_stats(_star(spark, tables_dir).fact)
+
+
+def open_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.open_backlog_daily(_star(spark, tables_dir).fact)
+
+
+def channel_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.channel_mix_by_year(_scope_snapshot(spark, tables_dir))
+
+
+def borough_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.borough_category_rollup(S.current_requests(read_history(spark, tables_dir)))
+
+
+def descriptor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.descriptor_share(_star(spark, tables_dir).fact)
+
+
+def action_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return R.action_rate_by_year(star.view, star.dim_date)
+
+
+# --- the landed history -----------------------------------------------------
+
+
+def request_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.request_history(read_history(spark, tables_dir))
+
+
+def extract_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.extract_run_summary(read_history(spark, tables_dir), read_runs(spark, tables_dir))
+
+
+def extract_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.extract_gaps(read_history(spark, tables_dir), read_runs(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.late_arrivals(read_history(spark, tables_dir), read_runs(spark, tables_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.duplicate_rows_report(read_history(spark, tables_dir))
+
+
+# --- landing API pages ------------------------------------------------------
+
+
+def land_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.land_pages(read_pages(spark, tables_dir))
+
+
+def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.quarantined_pages(read_pages(spark, tables_dir))
+
+
+def page_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.page_field_coverage(L.land_pages(read_pages(spark, tables_dir)))
+
+
+def limit_landing(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
+    """The newest extract of the pages, capped at n records."""
+    landed = L.land_pages(read_pages(spark, tables_dir))
+    newest = landed.agg(F.max("extract_id")).collect()[0][0]
+    return L.limit_landing(landed, newest if newest is not None else -1, n)
+
+
+def read_landed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the pages as JSON Lines in a fresh folder, then read the folder back."""
+    folder = new_run_dir(spark, "landing")
+    L.write_landing(L.land_pages(read_pages(spark, tables_dir)), folder)
+    return L.read_landed_snapshot(spark, folder)
+
+
+def merge_new_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = read_history(spark, tables_dir)
+    pages = read_pages(spark, tables_dir)
+    landed = L.landed_as_history(L.land_pages(pages), pages)
+    return G.merge_new_extracts(S.current_requests(history), landed)

@@ -16,9 +16,11 @@ from requestlens.plans import history as H
 from requestlens.plans import landing as L
 from requestlens.plans import merge as G
 from requestlens.plans import model as M
+from requestlens.plans import places as PL
 from requestlens.plans import publish as P
 from requestlens.plans import quality as Q
 from requestlens.plans import reports as R
+from requestlens.plans import sketches as K
 from requestlens.plans import snapshot as S
 from requestlens.sources.tables import read_history, read_pages, read_runs
 from requestlens.workspace import new_run_dir
@@ -304,3 +306,27 @@ def merge_new_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_pages(spark, tables_dir)
     landed = L.landed_as_history(L.land_pages(pages), pages)
     return G.merge_new_extracts(S.current_requests(history), landed)
+
+
+# --- approximate answers and places -----------------------------------------
+
+
+def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return K.approx_distinct_addresses(star.view, star.dim_date)
+
+
+def approx_resolution_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.approx_resolution_quantiles(_star(spark, tables_dir).fact)
+
+
+def approx_heavy_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.approx_heavy_addresses(read_history(spark, tables_dir))
+
+
+def site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.site_clusters(M.scope_rows(read_history(spark, tables_dir)))
+
+
+def address_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.address_groups(M.scope_rows(read_history(spark, tables_dir)))

@@ -1,0 +1,55 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each task folds its Arrow batches into a summary of at most k counters:
+batch counts are added, and whenever more than k counters exist, the
+(k+1)-th largest count is subtracted from all and non-positive ones are
+dropped. A summary undercounts an item by at most (rows seen)/(k+1).
+Summing the per-task summaries by item keeps that bound for the whole
+input (N/(k+1)), so only k rows per task are shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(column: str, k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[column].value_counts(dropna=True)
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"item": summary.index.astype(str), "estimate": summary.values.astype("int64")})
+
+    return fold
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """(item, estimate): each estimate is at most N/(k+1) below the true count."""
+    summaries = df.select(column).mapInPandas(_summarize(column, k), "item string, estimate bigint")
+    return summaries.groupBy("item").agg(F.sum("estimate").cast("bigint").alias("estimate"))
+
+
+def heavy_hitters(
+    df: DataFrame, column: str, share: float = 0.01, floor_share: float = 0.005, error_share: float = 0.0005
+) -> DataFrame:
+    """Items whose count is at least `share` of the non-NULL rows.
+
+    Every item at or above `share` is returned and none below `floor_share`,
+    with estimates within `error_share` of N of the truth (undercounts).
+    """
+    rows = df.where(F.col(column).isNotNull())
+    k = math.ceil(1.0 / error_share)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    cutoff = (share + floor_share) / 2.0
+    return misra_gries(rows, column, k).where(F.col("estimate") >= F.lit(cutoff) * total).select(
+        F.col("item").alias(column), F.col("estimate").alias("estimated_rows")
+    )

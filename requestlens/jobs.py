@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from requestlens.plans import analyses as A
 from requestlens.plans import history as H
 from requestlens.plans import landing as L
+from requestlens.plans import learning as ML
 from requestlens.plans import merge as G
 from requestlens.plans import model as M
 from requestlens.plans import places as PL
@@ -330,3 +331,19 @@ def site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.address_groups(M.scope_rows(read_history(spark, tables_dir)))
+
+
+# --- learned models ---------------------------------------------------------
+
+
+def resolution_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return ML.resolution_time_model(star.fact, star.dim_location)
+
+
+def action_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.action_likelihood_model(_star(spark, tables_dir).view)
+
+
+def season_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.season_count_forecast(_star(spark, tables_dir).view)

@@ -135,13 +135,16 @@ def filter_scope(snapshot: DataFrame, scope: Scope = Scope()) -> DataFrame:
     return snapshot.where(in_scope(scope))
 
 
-def clean_requests(raw: DataFrame, width: int = TEXT_WIDTH, pieces: int = TEXT_PIECES) -> DataFrame:
+def clean_requests(
+    raw: DataFrame, width: int = TEXT_WIDTH, pieces: int = TEXT_PIECES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw rows to the model's typed shape, row for row (no dedup, no filter).
 
     Dates come from the first ten characters; coordinates come from the
     nested location (the top-level ones are ignored); `Animal-Abuse` becomes
     `Animal Abuse`; the resolution text is cut into `pieces` pieces of
-    `width` characters. One projection, no shuffle.
+    `width` characters. Columns named in `keep` are carried along at the
+    end. One projection, no shuffle.
     """
     raw = ensure_columns(raw)
     return raw.select(
@@ -158,6 +161,7 @@ def clean_requests(raw: DataFrame, width: int = TEXT_WIDTH, pieces: int = TEXT_P
         "cross_street_1",
         "cross_street_2",
         *split_text(F.col("resolution_description"), width, pieces, "resolution_description"),
+        *keep,
     )
 
 

@@ -23,7 +23,8 @@ from requestlens.plans import quality as Q
 from requestlens.plans import reports as R
 from requestlens.plans import sketches as K
 from requestlens.plans import snapshot as S
-from requestlens.sources.tables import read_history, read_pages, read_runs
+from requestlens.sources import rest
+from requestlens.sources.tables import read_history, read_pages, read_runs, table_path
 from requestlens.workspace import new_run_dir
 
 
@@ -347,3 +348,39 @@ def action_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.season_count_forecast(_star(spark, tables_dir).view)
+
+
+# --- the paged REST source --------------------------------------------------
+
+
+def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pull every extract again through the paged source, replaying the recorded responses.
+
+    The key ranges of each run come from its recorded pages (one row per
+    run reaches the driver); each range is one partition, paged on an
+    executor with retries, and every response is returned as a page row.
+    """
+    recording = table_path(tables_dir, "api_pages")
+    runs = (
+        read_pages(spark, tables_dir)
+        .groupBy("extract_id")
+        .agg(F.array_sort(F.collect_set(F.concat_ws(":", "key_from", "key_to"))).alias("ranges"))
+        .orderBy("extract_id")
+        .collect()
+    )
+    frames = [
+        rest.read_api(
+            spark,
+            transport="recorded",
+            recording=recording,
+            extract_id=r["extract_id"],
+            key_ranges=",".join(r["ranges"]),
+        )
+        for r in runs
+    ]
+    if not frames:
+        return spark.createDataFrame([], read_pages(spark, tables_dir).schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

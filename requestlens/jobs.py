@@ -198,7 +198,7 @@ def malformed_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_zip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = _star(spark, tables_dir)
-    return R.address_zip_conflicts(_scope_snapshot(spark, tables_dir), star.dim_location)
+    return R.address_zip_conflicts(star.clean, star.dim_location)
 
 
 def shared_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,14 +24,26 @@ def pick_per_key(
     order: Sequence[Column | str],
     *,
     largest: bool,
+    method: str = "aggregate",
 ) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ordering.
 
-    Runs as a single aggregation keyed by `keys`; partial aggregation on the
-    map side collapses repeats before the shuffle, so a hot key costs one row
-    per map task rather than all of its rows in one reducer. Columns keep
-    their order.
+    `method="aggregate"` runs one aggregation keyed by `keys`; partial
+    aggregation on the map side collapses repeats before the shuffle, so a
+    hot key costs one row per map task rather than all of its rows in one
+    reducer. Use it when a key may hold a large share of the rows.
+
+    `method="window"` shuffles every row once and ranks within the key,
+    sorting only on the reduce side: cheaper when each key has few rows
+    (a request id appears once per run that returned it).
+
+    Columns keep their order.
     """
+    if method == "window":
+        cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        ranking = [c.desc() if largest else c.asc() for c in cols]
+        w = Window.partitionBy(*keys).orderBy(*ranking)
+        return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
     others = [c for c in df.columns if c not in keys]
     row = F.struct(*[F.col(c) for c in others])
     ordering = _order_struct(order)
@@ -42,14 +54,18 @@ def pick_per_key(
     )
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], method: str = "aggregate"
+) -> DataFrame:
     """The row with the greatest ordering per key."""
-    return pick_per_key(df, keys, order, largest=True)
+    return pick_per_key(df, keys, order, largest=True, method=method)
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def earliest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], method: str = "aggregate"
+) -> DataFrame:
     """The row with the smallest ordering per key."""
-    return pick_per_key(df, keys, order, largest=False)
+    return pick_per_key(df, keys, order, largest=False, method=method)
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:

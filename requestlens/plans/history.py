@@ -132,6 +132,7 @@ def late_arrivals(history: DataFrame, runs: DataFrame, max_days: int = 7) -> Dat
         history.select("unique_key", "created_date", "extract_id", "extracted_at"),
         ["unique_key"],
         ["extract_id"],
+        method="window",
     )
     kinds = runs.select("extract_id", "run_kind")
     created = parse_instant(F.col("created_date"))

@@ -22,11 +22,13 @@ def current_requests(history: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUM
     """One row per unique_key: its row from the latest extract.
 
     `columns` lets a caller that needs only some fields prune the rest before
-    the shuffle; unique_key and extract_id are always kept.
+    the shuffle; unique_key and extract_id are always kept. A key's rows are
+    bounded by the number of runs, so ranking within the key after one
+    shuffle beats a sort-based partial aggregation.
     """
     cols = list(dict.fromkeys(["unique_key", *columns, "extract_id"]))
     wanted = [c for c in SNAPSHOT_COLUMNS if c in cols]
-    return latest_per_key(history.select(*wanted), ["unique_key"], ["extract_id"])
+    return latest_per_key(history.select(*wanted), ["unique_key"], ["extract_id"], method="window")
 
 
 def snapshot_as_of(history: DataFrame, extract_id: int) -> DataFrame:

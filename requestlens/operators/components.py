@@ -3,9 +3,9 @@
 Every node starts labelled with itself. Each round, an edge offers both of
 its ends the smaller label of the two, every node keeps the smallest label
 offered, and then each node takes the label of its label (pointer
-jumping), which halves long chains per round. Labels are checkpointed into
-the session's shared checkpoint folder every round, so the plan does not
-grow with the rounds and a lost executor recomputes one round at most.
+jumping), which halves long chains per round. Labels are written to the
+session's shared checkpoint folder every round, so the plan does not grow
+with the rounds and a lost executor recomputes one round at most.
 The loop ends when a round changes no label; only that count reaches the
 driver. The final label of a node is the smallest node of its component.
 """
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requestlens.operators.materialize import materialize
+
 
 class ComponentsDidNotConverge(RuntimeError):
     pass
@@ -27,8 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     type (any orderable type, including structs). Nodes without edges are
     their own component. Returns (node, component).
     """
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "components")
+    links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "components")
     for _ in range(max_rounds):
         src_l = labels.select(F.col("node").alias("src"), F.col("label").alias("_ls"))
         dst_l = labels.select(F.col("node").alias("dst"), F.col("label").alias("_ld"))
@@ -42,9 +44,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         smallest = offers.groupBy("node").agg(F.min("label").alias("label"))
         parents = smallest.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = smallest.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = materialize(
+            smallest.join(parents, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+            ),
+            "components",
+        )
         changed = (
             jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
             .where(F.col("label") != F.col("_old"))

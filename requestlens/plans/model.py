@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +34,10 @@ from requestlens.functions import (
     parse_day,
     split_text,
 )
+from requestlens.operators.materialize import materialize
 from requestlens.operators.relational import earliest_per_key
 from requestlens.plans.snapshot import current_requests
 from requestlens.schemas import RECORD_SCHEMA
-from requestlens.workspace import new_run_dir
 
 # Raw fields the model reads; the snapshot prunes all others before its shuffle.
 MODEL_FIELDS: tuple[str, ...] = (
@@ -304,23 +303,6 @@ class StarSchema:
     rejected: DataFrame
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
-    """Compute `df` once and cut its lineage.
-
-    When the session names a shared `spark.checkpoint.dir`, the rows are
-    written there once as a Parquet table and read back: reliable (a lost
-    executor does not recompute the upstream shuffle) and columnar, so
-    later reads prune columns and push filters down. Without that folder
-    the rows are persisted to memory and disk instead.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        path = new_run_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bool = True) -> StarSchema:
     """Clean the snapshot once and derive every table of the star from it.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from requestlens.config import HOTSPOT_PERIOD, Period, Topic
 from requestlens.functions import category_name, date_key
 from requestlens.operators.components import connected_components
+from requestlens.operators.materialize import materialize
 from requestlens.operators.geo import EARTH_RADIUS_M, pairs_within
 
 
@@ -37,7 +38,7 @@ def site_clusters(
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
     )
-    points = rows.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    points = materialize(rows.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("requests")), "site_points")
     near = pairs_within(points.select("latitude", "longitude"), distance_m, radius)
     nodes = points.select(F.struct("latitude", "longitude").alias("node"))
     edges = near.select(
@@ -77,7 +78,7 @@ def address_groups(clean_scope: DataFrame) -> DataFrame:
     def pair_node(lat, lon):
         return F.struct(F.lit(1).alias("kind"), null_s.alias("address"), lat.alias("lat"), lon.alias("lon"))
 
-    ties = rows.select("incident_address", "latitude", "longitude").distinct().checkpoint()
+    ties = materialize(rows.select("incident_address", "latitude", "longitude").distinct(), "address_ties")
     edges = ties.select(
         address_node(F.col("incident_address")).alias("src"),
         pair_node(F.col("latitude"), F.col("longitude")).alias("dst"),

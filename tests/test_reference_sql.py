@@ -12,7 +12,7 @@ from requestlens import jobs
 from requestlens.plans import sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
-NAMES = sql.available()
+NAMES = [n for n in sql.available() if not n.startswith("stream_")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

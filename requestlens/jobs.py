@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from requestlens.plans import analyses as A
 from requestlens.plans import history as H
+from requestlens.plans import incremental as I
 from requestlens.plans import landing as L
 from requestlens.plans import learning as ML
 from requestlens.plans import merge as G
@@ -172,13 +173,21 @@ def gated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the snapshot, then apply the landed pages incrementally; return the new fact.
+
+    When the quality gate blocks the first publication there is no
+    published star to update, so the fact of a full rebuild on the merged
+    state is returned without publishing.
+    """
     history = read_history(spark, tables_dir)
     pages = read_pages(spark, tables_dir)
     landed = L.landed_as_history(L.land_pages(pages), pages)
+    current = S.current_requests(history)
     target = new_run_dir(spark, "published")
-    return G.publish_incremental(
-        S.current_requests(history), landed, target, raise_on_failure=False
-    )
+    publisher = I.IncrementalPublisher(spark, target)
+    if publisher.initialize(current, raise_on_failure=False).passed:
+        return publisher.apply(landed, raise_on_failure=False).fact
+    return G.publish_rebuilt(current, landed, target, raise_on_failure=False)
 
 
 # --- reports on the snapshot and the model ----------------------------------

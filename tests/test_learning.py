@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from requestlens.plans import learning as ML
 from requestlens.plans import model as M

@@ -25,7 +25,6 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -65,14 +64,22 @@ def http_transport(endpoint: str, token: str | None, timeout: float):
     return send
 
 
-@lru_cache(maxsize=4)
-def _recording(path: str):
-    import pyarrow.parquet as pq
+_RECORDINGS: dict = {}
+
 
-    table = pq.read_table(
-        path, columns=["page_id", "extract_id", "key_from", "page_offset", "attempt", "status_code", "reason", "body"]
-    ).to_pandas()
-    return table.sort_values("page_id").groupby(["extract_id", "key_from", "page_offset", "attempt"]).first()
+def _recording(path: str):
+    """Recorded responses by (extract_id, key_from, page_offset, attempt), loaded once per worker."""
+    if path not in _RECORDINGS:
+        import pyarrow.parquet as pq
+
+        table = pq.read_table(
+            path,
+            columns=["page_id", "extract_id", "key_from", "page_offset", "attempt", "status_code", "reason", "body"],
+        ).to_pandas()
+        _RECORDINGS[path] = (
+            table.sort_values("page_id").groupby(["extract_id", "key_from", "page_offset", "attempt"]).first()
+        )
+    return _RECORDINGS[path]
 
 
 def recorded_transport(path: str, extract_id: int):

@@ -393,3 +393,14 @@ def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- further jobs -----------------------------------------------------------
+
+
+def cluster_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.cluster_hotspots(M.scope_rows(read_history(spark, tables_dir)))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.status_transitions(read_history(spark, tables_dir))

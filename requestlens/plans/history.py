@@ -165,3 +165,50 @@ def duplicate_rows_report(history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+CLOSED_STATUS = "Closed"
+
+
+def reopened_requests(history: DataFrame, closed_status: str = CLOSED_STATUS) -> DataFrame:
+    """Requests that a later extract shows not closed after an extract showed them closed.
+
+    Over each key's extracts in order: a reopening is an extract whose status
+    is not `closed_status` (NULL included) right after one whose status was.
+    One row per key with at least one: unique_key, reopenings, and the first
+    extract that showed it reopened.
+    """
+    versions = _versions(history, F.col("status"))
+    by_extract = Window.partitionBy("unique_key").orderBy("extract_id")
+    flagged = versions.withColumn("_prev", F.lag("payload").over(by_extract)).withColumn(
+        "_reopened",
+        F.coalesce(F.col("_prev") == F.lit(closed_status), F.lit(False))
+        & ~F.coalesce(F.col("payload") == F.lit(closed_status), F.lit(False)),
+    )
+    return (
+        flagged.groupBy("unique_key")
+        .agg(
+            F.count_if("_reopened").alias("reopenings"),
+            F.min(F.when(F.col("_reopened"), F.col("extract_id"))).alias("first_reopened_extract_id"),
+        )
+        .where(F.col("reopenings") > 0)
+    )
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How request states move between consecutive extracts that returned them.
+
+    Over each key's extracts in order, every change of status (NULL equal to
+    NULL) is one transition. One row per (from_status, to_status): the
+    transitions and the distinct requests that made them.
+    """
+    versions = _versions(history, F.col("status"))
+    by_extract = Window.partitionBy("unique_key").orderBy("extract_id")
+    steps = (
+        versions.withColumn("_n", F.row_number().over(by_extract))
+        .withColumn("from_status", F.lag("payload").over(by_extract))
+        .where((F.col("_n") > 1) & ~F.col("payload").eqNullSafe(F.col("from_status")))
+    )
+    return steps.groupBy("from_status", F.col("payload").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("unique_key").alias("requests")
+    )

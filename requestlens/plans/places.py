@@ -99,3 +99,38 @@ def address_groups(clean_scope: DataFrame) -> DataFrame:
             "group_pairs",
         )
     )
+
+
+def cluster_hotspots(
+    clean_scope: DataFrame,
+    topic: Topic = Topic(),
+    period: Period = HOTSPOT_PERIOD,
+    min_count: int = 10,
+    distance_m: float = 150.0,
+) -> DataFrame:
+    """Clusters of nearby sites with at least `min_count` topic requests in the period.
+
+    The exact-coordinate hotspot rule splits one building whose entrances
+    are geocoded a few metres apart; summing over clusters of sites linked
+    within `distance_m` does not. `first_address` is the smallest address of
+    the cluster's requests.
+    """
+    clusters = site_clusters(clean_scope, topic, period, distance_m)
+    rows = clean_scope.where(
+        (F.col("complaint_type") == category_name(F.lit(topic.category_key)))
+        & (F.col("descriptor") == F.lit(topic.descriptor))
+        & date_key("created_date").between(period.start_key, period.end_key)
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    )
+    addresses = rows.groupBy("latitude", "longitude").agg(F.min("incident_address").alias("_address"))
+    return (
+        clusters.join(addresses, ["latitude", "longitude"])
+        .groupBy("cluster_lat", "cluster_lon")
+        .agg(
+            F.max("cluster_points").alias("cluster_points"),
+            F.max("cluster_requests").alias("cluster_requests"),
+            F.min("_address").alias("first_address"),
+        )
+        .where(F.col("cluster_requests") >= F.lit(min_count))
+    )

@@ -236,3 +236,19 @@ def test_failed_gate_changes_nothing_and_rerun_is_stable(spark, scratch_dir):
     with pytest.raises(P.QualityGateError, match="not_empty"):
         P.gated_publish(empty, scratch_dir)
     assert os.path.isdir(os.path.join(scratch_dir, "rejected_requests"))
+
+
+def test_reopened_requests(spark):
+    from requestlens.plans.history import reopened_requests
+
+    rows = history(
+        spark,
+        {"unique_key": "1", "status": "Open", "extract_id": 1},
+        {"unique_key": "1", "status": "Closed", "extract_id": 2},
+        {"unique_key": "1", "status": "In Progress", "extract_id": 4},
+        {"unique_key": "1", "status": "Closed", "extract_id": 5},
+        {"unique_key": "1", "status": None, "extract_id": 6},
+        {"unique_key": "2", "status": "Closed", "extract_id": 1},
+        {"unique_key": "2", "status": "Closed", "extract_id": 2},
+    )
+    assert [tuple(r) for r in reopened_requests(rows).collect()] == [("1", 2, 4)]

@@ -164,3 +164,14 @@ def test_heavy_addresses_meet_their_bounds(spark, folder):
             assert a not in got
     for a, est in got.items():
         assert abs(est - exact[a]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cluster_hotspots_sum_their_clusters(spark, folder):
+    tables = data_dir(folder)
+    clusters = jobs.site_clusters(spark, tables).collect()
+    totals = {}
+    for r in clusters:
+        totals[(r.cluster_lat, r.cluster_lon)] = (r.cluster_points, r.cluster_requests)
+    got = {(r.cluster_lat, r.cluster_lon): (r.cluster_points, r.cluster_requests) for r in jobs.cluster_hotspots(spark, tables).collect()}
+    assert got == {k: v for k, v in totals.items() if v[1] >= 10}

@@ -44,18 +44,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         smallest = offers.groupBy("node").agg(F.min("label").alias("label"))
         parents = smallest.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = materialize(
-            smallest.join(parents, "label", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        jumped = smallest.join(parents, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        )
+        previous = labels.select("node", F.col("label").alias("_old"))
+        written = materialize(
+            jumped.join(previous, "node").select(
+                "node", "label", (F.col("label") != F.col("_old")).alias("_changed")
             ),
             "components",
         )
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-            .where(F.col("label") != F.col("_old"))
-            .count()
-        )
-        labels = jumped
+        changed = written.where(F.col("_changed")).count()
+        labels = written.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")

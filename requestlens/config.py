@@ -1,13 +1,13 @@
 """Parameters of the extract scope, the model and the analyses.
 
-Defaults reproduce the original job: Brooklyn animal-welfare and street
-complaints from 2014 on, and the late-September period in which torture
-complaints cluster at a handful of sites.
+Defaults: Brooklyn animal-welfare and street complaints from 2014 on, and
+the late-September period in which torture complaints cluster at a
+handful of sites.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The seven valid complaint categories, in the order that gives their key in
 # dim_complaint_type (1 = Animal Abuse).
@@ -79,12 +79,3 @@ RESOLUTION_PERIOD = Period(20220928, 20221003)
 HOTSPOT_MIN_COUNT = 10
 SEASON_MONTH = 9
 SEASON_BEFORE_YEAR = 2022
-
-
-@dataclass(frozen=True)
-class ModelConfig:
-    """Everything the star-schema build depends on."""
-
-    scope: Scope = field(default_factory=Scope)
-    text_width: int = TEXT_WIDTH
-    text_pieces: int = TEXT_PIECES

@@ -233,6 +233,11 @@ def located(clean: DataFrame, dim_loc: DataFrame) -> DataFrame:
     return clean.join(survivor, "incident_address", "left")
 
 
+def _created_key(df: DataFrame) -> Column:
+    """The stored created-date key when the rows carry one, else computed."""
+    return F.col("created_date_key") if "created_date_key" in df.columns else date_key("created_date")
+
+
 def _enters_fact() -> Column:
     return (
         F.col("created_date").isNotNull()
@@ -245,7 +250,7 @@ def fact_service_request(located_rows: DataFrame) -> DataFrame:
     """Scope rows with a created date and a matching location; keys replace values."""
     return located_rows.where(_enters_fact()).select(
         "unique_key",
-        date_key("created_date").alias("created_date_key"),
+        _created_key(located_rows).alias("created_date_key"),
         date_key("closed_date").alias("closed_date_key"),
         "complaint_type",
         "descriptor",
@@ -264,7 +269,7 @@ def analysis_view(located_rows: DataFrame) -> DataFrame:
     """
     return located_rows.where(_enters_fact()).select(
         "unique_key",
-        date_key("created_date").alias("created_date_key"),
+        _created_key(located_rows).alias("created_date_key"),
         date_key("closed_date").alias("closed_date_key"),
         category_key("complaint_type").alias("complaint_type_key"),
         "complaint_type",
@@ -309,11 +314,14 @@ def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bo
     The cleaned scope rows feed the date dimension, the location dimension,
     the location join and often the analyses' own sub-queries. Each
     consumer would otherwise prune the snapshot differently and repeat the
-    full-history shuffle, so by default they are materialized once.
+    full-history shuffle, so by default they are materialized once. They
+    carry `created_date_key` as a stored column and each file is sorted by
+    it, so a period filter on the fact or the view reaches the Parquet scan
+    as a plain column predicate and row-group statistics skip other days.
     """
-    clean = scope_rows(history, scope)
+    clean = scope_rows(history, scope).withColumn("created_date_key", date_key("created_date"))
     if materialize_clean:
-        clean = materialize(clean, "clean_scope_rows")
+        clean = materialize(clean.sortWithinPartitions("created_date_key"), "clean_scope_rows")
     dates = dim_date(clean)
     locations = dim_location(clean)
     rows = located(clean, locations)

@@ -197,72 +197,70 @@ def _days_to_close(fact: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank_quantiles(
-    values: DataFrame, group: str, value: str, quantiles: dict[str, tuple[int, int]]
-) -> DataFrame:
-    """Exact nearest-rank quantiles per group from a histogram.
+def resolution_time_stats(fact: DataFrame) -> DataFrame:
+    """Per category: closed and open requests, nearest-rank median and p90 of days to close.
 
-    For quantile num/den: the smallest value v with at least num/den of the
-    group's values <= v. The histogram (group, value, count) aggregates
-    partially on the map side and has one row per distinct value, so the
-    per-group running sum never holds raw rows.
+    One pass over the fact: a histogram of (category, days), with open
+    requests as NULL days, then running counts per category over that small
+    table. No category's rows are sorted or gathered.
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(group)
-    hist = hist.withColumn("_cum", F.sum("_n").over(w)).withColumn("_total", F.sum("_n").over(total))
-    aggs = [
-        F.min(F.when(F.col("_cum") * den >= F.col("_total") * num, F.col(value))).alias(name)
-        for name, (num, den) in quantiles.items()
-    ]
-    return hist.groupBy(group).agg(*aggs)
+    hist = _days_to_close(fact).groupBy("complaint_type", "days").agg(F.count(F.lit(1)).alias("_n"))
+    closed_n = F.when(F.col("days").isNotNull(), F.col("_n")).otherwise(0)
+    per_type = Window.partitionBy("complaint_type")
+    upto = per_type.orderBy(F.col("days").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumn("_closed", F.sum(closed_n).over(per_type)).withColumn(
+        "_cum", F.sum(closed_n).over(upto)
+    )
 
+    def nearest_rank(num: int, den: int):
+        hit = F.col("days").isNotNull() & (F.col("_cum") * den >= F.col("_closed") * num)
+        return F.min(F.when(hit, F.col("days"))).cast("int")
 
-def resolution_time_stats(fact: DataFrame) -> DataFrame:
-    """Per category: closed and open requests, nearest-rank median and p90 of days to close."""
-    days = _days_to_close(fact)
-    counts = days.groupBy("complaint_type").agg(
-        F.count_if(F.col("closed_date_key").isNotNull()).alias("closed_requests"),
-        F.count_if(F.col("closed_date_key").isNull()).alias("open_requests"),
-    )
-    q = nearest_rank_quantiles(
-        days.where(F.col("closed_date_key").isNotNull()),
-        "complaint_type",
-        "days",
-        {"median_days": (1, 2), "p90_days": (9, 10)},
-    )
-    return counts.join(q, "complaint_type", "left").select(
-        "complaint_type",
-        "closed_requests",
-        "open_requests",
-        F.col("median_days").cast("int").alias("median_days"),
-        F.col("p90_days").cast("int").alias("p90_days"),
+    return ranked.groupBy("complaint_type").agg(
+        F.max("_closed").cast("bigint").alias("closed_requests"),
+        F.sum(F.when(F.col("days").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("open_requests"),
+        nearest_rank(1, 2).alias("median_days"),
+        nearest_rank(9, 10).alias("p90_days"),
     )
 
 
 def open_backlog_daily(fact: DataFrame) -> DataFrame:
     """Requests still open at the end of every day, first to last created day.
 
-    Each request adds +1 on its created day and -1 on the later of its closed
-    and created days; the backlog is the running sum over a calendar spine.
-    Both the daily deltas and the spine have one row per calendar day, so the
-    single ordered window is bounded by the calendar, not by the data.
+    Each request opens on its created day and closes on the later of its
+    closed and created days. One pass over the fact gives per-day opened and
+    closed counts (one row per calendar day with events); the backlog is
+    their running difference, and each event day is expanded to the days up
+    to the next event day. Every window runs over that per-day table, so it
+    is bounded by the calendar, not by the data.
     """
     created = key_to_date("created_date_key")
-    closed = key_to_date("closed_date_key")
-    plus = fact.select(created.alias("day"), F.lit(1).alias("delta"))
-    minus = fact.where(F.col("closed_date_key").isNotNull()).select(
-        F.greatest(closed, created).alias("day"), F.lit(-1).alias("delta")
+    closed = F.when(F.col("closed_date_key").isNotNull(), F.greatest(key_to_date("closed_date_key"), created))
+    events = fact.select(
+        F.explode(
+            F.array(
+                F.struct(created.alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                F.struct(closed.alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    daily = (
+        events.where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
     )
-    deltas = plus.unionByName(minus).groupBy("day").agg(F.sum("delta").alias("delta"))
-    spine = fact.agg(F.min(created).alias("lo"), F.max(created).alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
+    everything = Window.partitionBy()
+    ordered = Window.orderBy("day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    spans = (
+        daily.withColumn("_last", F.max(F.when(F.col("opened") > 0, F.col("day"))).over(everything))
+        .withColumn("_open", F.sum(F.col("opened") - F.col("closed")).over(running))
+        .withColumn("_next", F.lead("day").over(ordered))
+        .where(F.col("day") <= F.col("_last"))
     )
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        spine.join(deltas, "day", "left")
-        .withColumn("open_requests", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w).cast("bigint"))
-        .select("day", "open_requests")
+    until = F.least(F.coalesce(F.date_sub("_next", 1), F.col("_last")), F.col("_last"))
+    return spans.select(
+        F.explode(F.sequence("day", until)).alias("day"), F.col("_open").cast("bigint").alias("open_requests")
     )
 
 

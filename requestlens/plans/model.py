@@ -314,7 +314,9 @@ def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bo
     The cleaned scope rows feed the date dimension, the location dimension,
     the location join and often the analyses' own sub-queries. Each
     consumer would otherwise prune the snapshot differently and repeat the
-    full-history shuffle, so by default they are materialized once. They
+    full-history shuffle, so by default they are materialized once (and
+    so is the location dimension, an aggregation over all of them that
+    both the fact and the analyses' hotspot branches join to). They
     carry `created_date_key` as a stored column and each file is sorted by
     it, so a period filter on the fact or the view reaches the Parquet scan
     as a plain column predicate and row-group statistics skip other days.
@@ -324,6 +326,8 @@ def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bo
         clean = materialize(clean.sortWithinPartitions("created_date_key"), "clean_scope_rows")
     dates = dim_date(clean)
     locations = dim_location(clean)
+    if materialize_clean:
+        locations = materialize(locations, "dim_location")
     rows = located(clean, locations)
     return StarSchema(
         clean=clean,

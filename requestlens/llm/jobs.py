@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import decontamination, fingerprints, line_dedup, ngram_join, packing, personal_data, secrets, sharding, token_counts, toxicity
+from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, ngram_join, packing, personal_data, sharding, token_counts, toxicity
 from requestlens.llm.spans import listed
 from requestlens.llm.tables import read_documents, read_table, vocabulary_file
 
@@ -96,11 +96,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     A source owns its documents and keeps one repository for each language.
     """
     docs = read_documents(spark, tables_dir)
-    found = secrets.find_secrets(docs, repository=F.struct("source", "lang"), owner="source")
+    found = credentials.find_secrets(docs, repository=F.struct("source", "lang"), owner="source")
     matched = F.filter("secrets", lambda s: s["kind"] != "mixed")
     return found.select(
         "doc_id",
-        *[_kind_count("secrets", kind) for kind in secrets.KINDS],
+        *[_kind_count("secrets", kind) for kind in credentials.KINDS],
         F.sha2(listed(matched).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["n_owners"] == 1)).cast("long").alias("n_live"),

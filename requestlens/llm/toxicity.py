@@ -1,7 +1,7 @@
 """Toxic passages by maximum-scoring segments of word log-odds.
 
-Fitting counts words in toxic and clean labelled texts and turns them into
-log-odds with a Dirichlet prior, so rare words stay near zero. Scanning a
+Fitting counts the toxic and clean labelled texts that hold a word and turns
+the counts into log-odds with a Dirichlet prior, so rare words stay near zero. Scanning a
 text adds the weights up and finds every maximal segment in one linear pass.
 By extreme-value theory the best segment of a clean text of n words exceeds a
 score S about K * n * exp(-rate * S) times; this expected number says how
@@ -28,6 +28,7 @@ from requestlens.llm.tables import text_or_empty
 WORD = re.compile(r"[^\W\d_]+")
 PRIOR_WORDS = 2_000.0
 DRIFT = 0.7
+CAUTION = 2.0
 MIN_COUNT = 5
 EULER = 0.5772156649
 SIGNIFICANT = 0.01
@@ -81,8 +82,9 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 def word_weights(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, float]:
     """Log-odds of words in toxic against clean text, with a Dirichlet prior of the pooled shares.
 
-    Each is lowered by one standard error towards zero, and by DRIFT, which
-    makes the sum over ordinary text fall.
+    Each is lowered by CAUTION standard errors, so that chance finds among
+    very many words don't count, and by DRIFT, which makes the sum over
+    ordinary text fall.
     """
     n_toxic, n_clean = sum(toxic.values()), sum(clean.values())
     if not n_toxic or not n_clean:
@@ -93,7 +95,7 @@ def word_weights(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, floa
         prior = PRIOR_WORDS * (a + b) / (n_toxic + n_clean)
         odds = math.log((a + prior) / (n_toxic + PRIOR_WORDS - a - prior))
         odds -= math.log((b + prior) / (n_clean + PRIOR_WORDS - b - prior))
-        weight = odds - 2.0 * math.sqrt(1 / (a + prior) + 1 / (b + prior)) - DRIFT
+        weight = odds - CAUTION * math.sqrt(1 / (a + prior) + 1 / (b + prior)) - DRIFT
         if weight > 0:
             weights[word] = weight
     return weights
@@ -139,7 +141,7 @@ def fit_toxicity(
         counts = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["_text"], batch["_toxic"]):
-                counts[toxic != 0].update(WORD.findall(text.lower()))
+                counts[toxic != 0].update(set(WORD.findall(text.lower())))  # repeats in one text say little
         for toxic, words in enumerate(counts):
             yield pd.DataFrame({"word": list(words), "toxic": toxic, "n": list(words.values())}).astype({"word": object})
 

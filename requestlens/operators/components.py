@@ -6,8 +6,8 @@ offered, and then each node takes the label of its label (pointer
 jumping), which halves long chains per round. Labels are written to the
 session's shared checkpoint folder every round, so the plan does not grow
 with the rounds and a lost executor recomputes one round at most.
-The loop ends when a round changes no label; only that count reaches the
-driver. The final label of a node is the smallest node of its component.
+The loop ends when a round changes no label, which happens because labels
+only fall; only that fact reaches the driver. The final label of a node is the smallest node of its component.
 """
 
 from __future__ import annotations
@@ -18,11 +18,7 @@ from pyspark.sql import functions as F
 from requestlens.operators.materialize import materialize
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `nodes` has one column `node`; `edges` has `src` and `dst` of the same
@@ -31,31 +27,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "components")
     links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "components")
-    for _ in range(max_rounds):
+    changed = not links.isEmpty()
+    while changed:
         src_l = labels.select(F.col("node").alias("src"), F.col("label").alias("_ls"))
         dst_l = labels.select(F.col("node").alias("dst"), F.col("label").alias("_ld"))
         offered = links.join(src_l, "src").join(dst_l, "dst").select(
-            "src", "dst", F.least("_ls", "_ld").alias("_m")
+            F.explode(F.array("src", "dst")).alias("node"), F.least("_ls", "_ld").alias("label")
         )
-        offers = (
-            offered.select(F.col("src").alias("node"), F.col("_m").alias("label"))
-            .unionByName(offered.select(F.col("dst").alias("node"), F.col("_m").alias("label")))
-            .unionByName(labels)
+        best = offered.groupBy("node").agg(F.min("label").alias("_best"))
+        smallest = labels.join(best, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", "_best").alias("label")
         )
-        smallest = offers.groupBy("node").agg(F.min("label").alias("label"))
+        smallest = materialize(smallest, "components")
         parents = smallest.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
         jumped = smallest.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
-        )
-        previous = labels.select("node", F.col("label").alias("_old"))
-        written = materialize(
-            jumped.join(previous, "node").select(
-                "node", "label", (F.col("label") != F.col("_old")).alias("_changed")
-            ),
-            "components",
+            "node", F.least("label", "_grand").alias("label"), (F.least("label", "_grand") != F.col("_old")).alias("_changed")
         )
-        changed = written.where(F.col("_changed")).count()
+        written = materialize(jumped, "components")
+        changed = not written.where("_changed").isEmpty()
         labels = written.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise ComponentsDidNotConverge(f"no fixed point after {max_rounds} rounds")
+    return labels.select("node", F.col("label").alias("component"))

@@ -5,7 +5,7 @@ is cut along with it. Two similar documents differ in so few n-grams that
 some fragment holds no difference: with more fragments than differences there
 always is one. Documents that agree on a fragment are candidates. Since a
 fragment holds several n-grams, a passage that very many documents share
-makes few of them. For each candidate pair, the overlap is counted in every
+makes few of them, and similar pairs agree on SHARED_KEYS fragments or more. For each candidate pair, the overlap is counted in every
 fragment separately and summed.
 
 Long documents have many fragments, of which KEYS are enough: a pair right at
@@ -29,13 +29,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requestlens.llm.key_filter import keep_possible
 from requestlens.llm.tables import text_or_empty
 from requestlens.operators.components import connected_components
 from requestlens.operators.materialize import materialize
 
-KEYS = 45
+KEYS = 60
+SHARED_KEYS = 3
 OVERLAP_FRAGMENTS = 8
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 PIVOT_ROUNDS = 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -122,16 +124,12 @@ def _read_sets(docs: DataFrame, words: int, similar: int) -> DataFrame:
 
         shingler = Shingler(words, similar, hashes.value)
         for batch in batches:
-            sets = [shingler.shingles(text) for text in batch["_text"]]
-            yield pd.DataFrame(
-                {
-                    "_id": batch["_id"],
-                    "_hash": batch["_hash"],
-                    "n": [len(s) for s in sets],
-                    "set": [xxh3_128_digest(s.tobytes()) for s in sets],
-                    "keys": [shingler.keys(s) for s in sets],
-                }
-            )
+            rows = []
+            for text in batch["_text"]:
+                grams = shingler.shingles(text)
+                rows.append((len(grams), xxh3_128_digest(grams.tobytes()), shingler.keys(grams)))
+            found = pd.DataFrame(rows, columns=["n", "set", "keys"], index=batch.index)
+            yield pd.concat([batch[["_id", "_hash"]], found], axis=1)
 
     kind = docs.schema["_id"].dataType.simpleString()
     return docs.mapInPandas(read, f"_id {kind}, _hash long, n long, set binary, keys array<long>")
@@ -153,12 +151,14 @@ def _read_fragments(docs: DataFrame, words: int, similar: int) -> DataFrame:
                         rows.append((name, i, part))
             yield pd.DataFrame(rows, columns=["set", "fragment", "grams"])
 
-    return docs.select("set", "_text").mapInPandas(read, "set binary, fragment int, grams array<long>")
+    return docs.select("set", "_text").mapInPandas(read, "set long, fragment int, grams array<long>")
 
 
 def _similar_pairs(pairs: DataFrame, fragments: DataFrame, similar: int) -> DataFrame:
-    """The (a, b, size_a, size_b) pairs that are similar, by overlaps counted per fragment and summed."""
-    able = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similar).distinct()
+    """Links between similar ones of the (a, b, size_a, size_b) that meet: overlaps counted per fragment and summed."""
+    able = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similar)
+    able = able.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("_keys"))
+    able = able.where(F.col("_keys") >= SHARED_KEYS).drop("_keys")
     a = fragments.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("_a"))
     b = fragments.select(F.col("set").alias("b"), "fragment", F.col("grams").alias("_b"))
     partial = able.join(a, "a").join(b, ["b", "fragment"])
@@ -169,33 +169,31 @@ def _similar_pairs(pairs: DataFrame, fragments: DataFrame, similar: int) -> Data
 
 
 def _grouped(meetings: DataFrame, fragments: DataFrame, similar: int) -> DataFrame:
-    """(node, component) of the sets that meet under some key."""
-    nodes = meetings.select(F.col("set").alias("node")).distinct()
-    groups = materialize(nodes.withColumn("component", F.col("node")), "ngrams")
-    links = None
+    """(set, component) of the sets that are linked with another one."""
+    spark = meetings.sparkSession
+    links = spark.createDataFrame([], "src long, dst long")
+    groups = spark.createDataFrame([], "set long, component long")
     for turn in range(PIVOT_ROUNDS + 1):
-        at = meetings.join(groups.withColumnRenamed("node", "set"), "set")
+        at = meetings.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
         apart = at.groupBy("key").agg(
             F.min("component").alias("_low"),
             F.max("component").alias("_high"),
-            F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("_draw"), "set", "n", "component")).alias("_pivot"),
+            F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("draw"), "set", "n", "component")).alias("_pivot"),
         )
-        apart = apart.where("_low != _high")
+        apart = apart.where("_low != _high").select("key", "_pivot")
         if turn < PIVOT_ROUNDS:
-            other = apart.select("key", F.col("_pivot.set").alias("b"), F.col("_pivot.n").alias("size_b"), F.col("_pivot.component").alias("_other"))
+            pairs = at.join(apart, "key").where("component != _pivot.component")
+            pairs = pairs.select(F.col("set").alias("a"), F.col("_pivot.set").alias("b"), F.col("n").alias("size_a"), F.col("_pivot.n").alias("size_b"))
         else:
-            open_keys = materialize(at.join(apart.select("key"), "key"), "ngrams")
-            at = open_keys
-            other = open_keys.select("key", F.col("set").alias("b"), F.col("n").alias("size_b"), F.col("component").alias("_other"))
-        pairs = at.join(other, "key").where(F.col("component") != F.col("_other"))
-        if turn == PIVOT_ROUNDS:
-            pairs = pairs.where(F.col("set") < F.col("b"))
-        found = _similar_pairs(pairs.select(F.col("set").alias("a"), "b", F.col("n").alias("size_a"), "size_b"), fragments, similar)
-        found = materialize(found, "ngrams")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(nodes, links)
+            left = materialize(at.join(apart.select("key"), "key"), "ngrams")
+            a = left.select("key", F.col("set").alias("a"), F.col("n").alias("size_a"), F.col("component").alias("_ca"))
+            b = left.select("key", F.col("set").alias("b"), F.col("n").alias("size_b"), F.col("component").alias("_cb"))
+            pairs = a.join(b, "key").where("a < b AND _ca != _cb")
+        found = materialize(_similar_pairs(pairs, fragments, similar), "ngrams")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
+            groups = connected_components(ends, links).withColumnRenamed("node", "set")
     return groups
 
 
@@ -215,26 +213,29 @@ def similar_groups(
     given = docs.select(docs[id_column].alias("_id"), F.xxhash64(text).alias("_hash"), text.alias("_text"))
     sets = materialize(_read_sets(given, words, similar), "ngrams")
     # Equal sets have equal keys: they collapse before the shuffle.
-    one = sets.where("n > 0").groupBy("set").agg(
-        F.min(F.struct("_id", "_hash")).alias("_at"), F.any_value("n").alias("n"), F.any_value("keys").alias("keys")
+    one = sets.where("n > 0").groupBy(F.col("set").alias("name")).agg(
+        F.min(F.struct("_id", "_hash")).alias("_at"),
+        F.min("_id").alias("_least"),
+        F.any_value("n").alias("n"),
+        F.any_value("keys").alias("keys"),
     )
-    one = materialize(one, "ngrams")
+    one = materialize(one.withColumn("set", F.monotonically_increasing_id()), "ngrams")
     keys = one.select(F.explode("keys").alias("key"), "set", "n")
-    shared = keys.groupBy("key").agg(F.min("set").alias("_a"), F.max("set").alias("_b")).where("_a != _b").select("key")
-    meetings = materialize(keys.join(shared, "key"), "ngrams")
+    shared = keys.groupBy("key").agg(F.min("set").alias("_a"), F.max("set").alias("_b")).where("_a != _b")
+    shared = materialize(shared.select("key"), "ngrams")
+    meetings = materialize(keep_possible(keys, "key", shared, "key").join(shared, "key"), "ngrams")
 
     wanted = one.join(meetings.select("set").distinct(), "set").select("set", F.col("_at._id").alias("_i"), F.col("_at._hash").alias("_h"))
-    texts = given.join(wanted, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h"))).select("set", "_text")
+    wanted = materialize(wanted, "ngrams")
+    texts = keep_possible(given, "_hash", wanted, "_h")
+    texts = texts.join(wanted, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h"))).select("set", "_text")
     fragments = materialize(_read_fragments(texts.dropDuplicates(["set"]), words, similar), "ngrams")
-    groups = _grouped(meetings, fragments, similar).withColumnRenamed("node", "set")
+    groups = _grouped(meetings, fragments, similar)
 
-    named = one.join(groups, "set", "left").select("set", F.coalesce("component", "set").alias("component"), "_at")
-    # The first id by set was taken with NULL first; the name of a group is its smallest id that is not NULL.
-    ids = sets.where("n > 0").groupBy("set").agg(F.min("_id").alias("_least"))
-    named = named.join(ids, "set")
+    named = one.join(groups, "set", "left").select("name", "_least", F.coalesce("component", "set").alias("component"))
     names = named.groupBy("component").agg(F.min("_least").alias("component_id"))
-    by_set = named.select("set", "component").join(names, "component").select("set", "component_id")
-    return sets.select("_id", "n", "set").join(by_set, "set", "left").select(
+    by_name = named.join(names, "component").select(F.col("name").alias("set"), "component_id")
+    return sets.select("_id", "n", "set").join(by_name, "set", "left").select(
         F.col("_id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("_id")).otherwise(F.col("component_id")).alias("component_id"),

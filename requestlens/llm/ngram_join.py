@@ -35,10 +35,10 @@ from requestlens.operators.components import connected_components
 from requestlens.operators.materialize import materialize
 
 KEYS = 60
-SHARED_KEYS = 3
+SHARED_KEYS = 6
 OVERLAP_FRAGMENTS = 8
 CACHED_WORDS = 250_000
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 

@@ -82,8 +82,8 @@ def week_start(day: Column | str) -> Column:
 
 
 def parse_coordinate(text: Column | str) -> Column:
-    """Coordinate text to a double; empty or non-numeric text gives NULL."""
-    return _col(text).try_cast("double")
+    """Plain decimal text to a double; any other text, `NaN` and `Infinity` included, gives NULL."""
+    return F.when(_col(text).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"), _col(text).try_cast("double"))
 
 
 def normalize_category(name: Column | str, synonyms: dict[str, str] | None = None) -> Column:

@@ -373,7 +373,10 @@ def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = (
         read_pages(spark, tables_dir)
         .groupBy("extract_id")
-        .agg(F.array_sort(F.collect_set(F.concat_ws(":", "key_from", "key_to"))).alias("ranges"))
+        .agg(
+            F.array_sort(F.collect_set(F.concat_ws(":", "key_from", "key_to"))).alias("ranges"),
+            F.max("page_limit").alias("page_limit"),
+        )
         .orderBy("extract_id")
         .collect()
     )
@@ -384,6 +387,7 @@ def fetch_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             recording=recording,
             extract_id=r["extract_id"],
             key_ranges=",".join(r["ranges"]),
+            page_limit=r["page_limit"],
         )
         for r in runs
     ]

@@ -212,18 +212,12 @@ def top_sites(spots: DataFrame, k: int = 2) -> DataFrame:
 
 
 def hotspot_totals(breakdown: DataFrame) -> DataFrame:
-    """Requests per category label, plus one marked grand-total row.
-
-    A rollup over the label; `grouping` tells the total row from a group
-    whose label is NULL.
-    """
-    return (
-        breakdown.rollup("complaint_type")
-        .agg(
-            F.sum("count_of_descriptor").cast("bigint").alias("count_of_descriptor"),
-            (F.grouping("complaint_type") == 1).alias("is_total"),
-        )
-        .select("complaint_type", "count_of_descriptor", "is_total")
+    """Requests per category label, plus one marked grand-total row, which is 0 without hotspots."""
+    count = F.sum("count_of_descriptor").cast("bigint")
+    labels = breakdown.groupBy("complaint_type").agg(count.alias("count_of_descriptor"))
+    total = labels.agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("count_of_descriptor"))
+    return labels.withColumn("is_total", F.lit(False)).unionByName(
+        total.select(F.lit(None).cast("string").alias("complaint_type"), "count_of_descriptor", F.lit(True).alias("is_total"))
     )
 
 

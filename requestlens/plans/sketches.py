@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlens.functions import key_to_date
-from requestlens.operators.heavy_hitters import heavy_hitters
 from requestlens.plans.analyses import join_calendar
 
 
@@ -21,7 +20,8 @@ def approx_distinct_addresses(view: DataFrame, dim_date: DataFrame, lg_nominal_e
     so small counts are exact; above that its relative error is about
     1/sqrt(2^lg) (0.8% at the default).
     """
-    sketch = F.theta_sketch_agg("incident_address", lg_nominal_entries)
+    # Sketches skip empty text, which is an address here.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "incident_address"), lg_nominal_entries)
     return (
         join_calendar(view, dim_date)
         .groupBy("complaint_type", "year")
@@ -49,6 +49,17 @@ def approx_resolution_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def approx_heavy_addresses(history: DataFrame) -> DataFrame:
-    """Addresses with at least 1% of all rows (repeats included), in one bounded pass."""
-    return heavy_hitters(history.select("incident_address"), "incident_address")
+def approx_heavy_addresses(history: DataFrame, share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
+    """Addresses with at least `share` of the rows that have one, in one pass.
+
+    None below `floor_share` is returned. The counts come from a
+    frequent-items sketch, whose error is below 0.05% of all rows.
+    """
+    most = int(1 / floor_share)
+    found = history.where(F.col("incident_address").isNotNull()).agg(
+        F.expr(f"approx_top_k(incident_address, {most}, 10000)").alias("top"), F.count(F.lit(1)).alias("rows")
+    )
+    each = found.select("rows", F.explode("top").alias("t"))
+    return each.where(F.col("t.count") >= F.col("rows") * (share + floor_share) / 2).select(
+        F.col("t.item").alias("incident_address"), F.col("t.count").alias("estimated_rows")
+    )

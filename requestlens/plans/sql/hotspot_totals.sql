@@ -6,4 +6,4 @@
 SELECT complaint_type, CAST(SUM(n) AS BIGINT) AS count_of_descriptor, false AS is_total
 FROM breakdown GROUP BY complaint_type
 UNION ALL
-SELECT NULL, CAST(SUM(n) AS BIGINT), true FROM breakdown
+SELECT NULL, CAST(COALESCE(SUM(n), 0) AS BIGINT), true FROM breakdown

@@ -82,18 +82,64 @@ def _recording(path: str):
     return _RECORDINGS[path]
 
 
-def recorded_transport(path: str, extract_id: int):
-    def send(params: dict) -> tuple[int, str, str]:
+class ApiError(RuntimeError):
+    """The API refused a request, or failed again and again."""
+
+
+def recorded_transport(path: str, extract_id: int, key_from: str | None):
+    """Answer requests from recorded responses; None where there is no such response."""
+    attempts: dict[int, int] = {}
+
+    def send(params: dict) -> tuple[int, str, str] | None:
+        offset = int(params["$offset"])
+        attempts[offset] = attempts.get(offset, 0) + 1
         answers = _recording(path)
-        key = (extract_id, params["_key_from"], int(params["$offset"]), int(params["_attempt"]))
+        key = (extract_id, key_from, offset, attempts[offset])
         if key not in answers.index:
-            return 200, "OK", "[]"
+            return None
         row = answers.loc[key]
         return int(row["status_code"]), str(row["reason"]), str(row["body"])
 
     return send
 
 
+def pages(send, where: str, limit: int, attempts: int = 3, pause: float = 1.0, failures: int = 3) -> Iterator[tuple]:
+    """(offset, attempt, status, reason, body) of every response until an empty page.
+
+    Rate limits, server errors and broken bodies are tried again after a
+    pause that grows. A page that stays broken is passed over, as its
+    responses tell; `failures` such pages in a row, or any other error
+    status, raise ApiError.
+    """
+    offset = broken = 0
+    while True:
+        good = False
+        for attempt in range(1, attempts + 1):
+            if attempt > 1:
+                time.sleep(pause * 2 ** (attempt - 2))
+            answer = send({"$where": where, "$order": "unique_key", "$limit": limit, "$offset": offset})
+            if answer is None:
+                if attempt == 1:
+                    return
+                break
+            status, reason, body = answer
+            yield offset, attempt, status, reason, body
+            if status == 200:
+                try:
+                    if json.loads(body) == []:
+                        return
+                    good = True
+                    break
+                except ValueError:
+                    continue
+            if status not in RETRY_STATUSES:
+                raise ApiError(f"{status} {reason} at offset {offset}")
+        broken = 0 if good else broken + 1
+        if broken >= failures:
+            raise ApiError(f"{broken} pages in a row failed, the last at offset {offset}: {status} {reason}")
+        offset += limit
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -114,45 +160,26 @@ class PagedApiReader(DataSourceReader):
             if cuts[i] < end
         ]
 
-    def _transport(self):
+    def _transport(self, key_from: str | None):
         o = self.options
         if o.get("transport", "http") == "recorded":
-            return recorded_transport(o["recording"], int(o.get("extract_id", "0")))
+            return recorded_transport(o["recording"], int(o.get("extract_id", "0")), key_from)
         return http_transport(o["endpoint"], o.get("app_token"), float(o.get("timeout", "60")))
 
     def read(self, partition: Slice) -> Iterator[tuple]:
         o = self.options
-        send = self._transport()
         limit = int(o.get("page_limit", "50"))
-        attempts = int(o.get("max_attempts", "3"))
-        backoff = float(o.get("backoff_seconds", "0"))
         extract_id = int(o.get("extract_id", "0"))
-        where = _where(partition, o.get("where"))
-        sequence = 0
-        offset = 0
-        while True:
-            done = False
-            for attempt in range(1, attempts + 1):
-                params = {"$where": where, "$order": "unique_key", "$limit": limit, "$offset": offset,
-                          "_key_from": partition.key_from, "_attempt": attempt}
-                status, reason, body = send(params)
-                now = dt.datetime.now(dt.timezone.utc)
-                page_id = partition.index * 1_000_000 + sequence
-                sequence += 1
-                yield (page_id, extract_id, now, partition.key_from, partition.key_to, offset, limit,
-                       attempt, status, reason, body)
-                if status in RETRY_STATUSES:
-                    time.sleep(backoff * attempt)
-                    continue
-                if status == 200:
-                    try:
-                        done = json.loads(body) == []
-                    except ValueError:
-                        continue
-                break
-            if done or sequence > int(o.get("max_pages", "1000000")):
-                return
-            offset += limit
+        pause = o.get("backoff_seconds", "0" if o.get("transport") == "recorded" else "1")
+        responses = pages(
+            self._transport(partition.key_from), _where(partition, o.get("where")), limit, int(o.get("max_attempts", "3")), float(pause)
+        )
+        # Unique across extracts: 2^15 partitions of 2^24 responses each.
+        first_id = (extract_id << 39) + (partition.index << 24)
+        for sequence, (offset, attempt, status, reason, body) in enumerate(responses):
+            now = dt.datetime.now(dt.timezone.utc)
+            yield (first_id + sequence, extract_id, now, partition.key_from, partition.key_to, offset, limit,
+                   attempt, status, reason, body)
 
 
 class PagedApiDataSource(DataSource):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from requestlens.plans.landing import land_pages
@@ -60,3 +61,39 @@ def test_replaying_the_recorded_table_lands_the_same_records(spark):
     again = sorted((r.extract_id, r.unique_key, r.record_index) for r in land_pages(fetched).collect())
     original = sorted((r.extract_id, r.unique_key, r.record_index) for r in land_pages(read_pages(spark, tables)).collect())
     assert again == original
+
+
+def _answers(table):
+    """A transport made up for the test: answers by offset, in turn, and the parameters it was sent."""
+    sent = []
+
+    def send(params):
+        sent.append(params)
+        return table[params["$offset"]].pop(0)
+
+    return send, sent
+
+
+PAGE, END = (200, "OK", '[{"unique_key":"1"}]'), (200, "OK", "[]")
+
+
+def test_only_public_parameters_and_retries():
+    send, sent = _answers({0: [(429, "Too Many Requests", ""), PAGE], 100: [END]})
+    got = [r[:3] for r in rest.pages(send, "x = 1", 100, pause=0)]
+    assert got == [(0, 1, 429), (0, 2, 200), (100, 1, 200)]
+    assert all(set(p) == {"$where", "$order", "$limit", "$offset"} for p in sent)
+
+
+def test_a_refused_request_raises():
+    send, _ = _answers({0: [(403, "Forbidden", "")]})
+    with pytest.raises(rest.ApiError, match="403 Forbidden"):
+        list(rest.pages(send, "", 50, pause=0))
+
+
+def test_a_broken_page_is_passed_over_but_an_outage_raises():
+    down = [(500, "Internal Server Error", "")] * 2
+    send, _ = _answers({0: list(down), 50: [PAGE], 100: [END]})
+    assert [r[2] for r in rest.pages(send, "", 50, attempts=2, pause=0)] == [500, 500, 200, 200]
+    send, _ = _answers({0: list(down), 50: list(down), 100: list(down)})
+    with pytest.raises(rest.ApiError, match="3 pages in a row"):
+        list(rest.pages(send, "", 50, attempts=2, pause=0))

@@ -1,21 +1,24 @@
 """Groups of documents whose word n-grams overlap by Jaccard similarity.
 
 The order of all n-grams, by hash, is cut into fragments, and every document
-is cut along with it. Two similar documents differ in so few n-grams that
-some fragment holds no difference: with more fragments than differences there
-always is one. Documents that agree on a fragment are candidates. Since a
-fragment holds several n-grams, a passage that very many documents share
-makes few of them, and similar pairs agree on SHARED_KEYS fragments or more. For each candidate pair, the overlap is counted in every
-fragment separately and summed.
-
-Long documents have many fragments, of which KEYS are enough: a pair right at
-the threshold escapes all of them with a chance below one in a billion.
-Short ones are cut several times, in differently hashed orders.
+is cut along with it. Two similar documents differ in so few n-grams that many
+fragments hold no difference. Documents that agree on SHARED_KEYS fragments
+are candidates. A fragment holds several n-grams, so a passage that very many
+documents share makes few of them. For each candidate pair, the overlap is
+counted in every fragment separately and summed.
+
+There is one fragment for every DIFFERENCES n-grams in which similar documents
+of a size can differ. A pair right at the threshold then agrees on a fragment
+with a chance of at least 0.2, and on fewer than SHARED_KEYS of KEYS with one
+of about one in 100,000. Long documents have many fragments, of which KEYS are
+enough. Short ones are cut several times, in differently hashed orders.
 
 Documents with the same n-grams count as one from the start. In a large group
 of near copies not every pair is compared: each fragment's documents are first
-compared with one of them, and what that links is one group. The pairs
-between different groups are then compared in full, so no link is lost.
+compared with one of them, and what that links is one group. First this is the
+one whose fragments are most widely shared: copies with different edits resemble
+their original more than each other. The pairs between different groups are then
+compared in full, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,10 +38,11 @@ from requestlens.operators.components import connected_components
 from requestlens.operators.materialize import materialize
 
 KEYS = 60
-SHARED_KEYS = 6
+SHARED_KEYS = 2
+DIFFERENCES = 1.5
 OVERLAP_FRAGMENTS = 8
 CACHED_WORDS = 250_000
-PIVOT_ROUNDS = 5
+PIVOT_ROUNDS = 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -48,6 +52,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _size_class(size: int) -> int:
+    """Classes whose sizes differ by a factor below the square root of two."""
+    return (size * size).bit_length()
+
+
 @dataclass
 class Shingler:
     """Hashed sets of word n-grams, and the keys under which similar sets meet.
@@ -89,18 +98,16 @@ class Shingler:
         return (100 - self.similar) * size // self.similar
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of fragments; similar but different sets have one in common."""
+        """Hashes of fragments; similar but different sets have several in common."""
         size, found = len(grams), []
         if not size:
             return np.zeros(0, dtype=np.int64)
         # Partners are cut alike when their sizes lie in one class; near its upper end a set joins the next one too.
-        lowest = size.bit_length()
-        highest = (size * 100 // self.similar).bit_length()
-        for size_class in range(lowest, highest + 1):
-            differences = self.most_differences((1 << size_class) - 1)
+        for size_class in range(_size_class(size), _size_class(size * 100 // self.similar) + 1):
+            differences = self.most_differences(math.isqrt((1 << size_class) - 1))
             if not differences:
                 continue
-            fragments = differences + 1
+            fragments = max(2, math.ceil((differences + 1) / DIFFERENCES))
             for order in range(math.ceil(KEYS / fragments)):
                 tag = np.array([size_class << 16 | order], dtype=np.uint64)
                 ordered = _mixed(grams + tag * _ODD[2])
@@ -158,9 +165,10 @@ def _similar_pairs(pairs: DataFrame, fragments: DataFrame, similar: int) -> Data
     """Links between similar ones of the (a, b, size_a, size_b) that meet: overlaps counted per fragment and summed."""
     able = pairs.where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similar)
     able = able.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("_keys"))
-    able = able.where(F.col("_keys") >= SHARED_KEYS).drop("_keys")
-    a = fragments.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("_a"))
-    b = fragments.select(F.col("set").alias("b"), "fragment", F.col("grams").alias("_b"))
+    able = materialize(able.where(F.col("_keys") >= SHARED_KEYS).drop("_keys"), "ngrams")
+    # Later turns have few pairs: without this, each would shuffle the n-grams of all sets.
+    a = keep_possible(fragments, "set", able, "a").select(F.col("set").alias("a"), "fragment", F.col("grams").alias("_a"))
+    b = keep_possible(fragments, "set", able, "b").select(F.col("set").alias("b"), "fragment", F.col("grams").alias("_b"))
     partial = able.join(a, "a").join(b, ["b", "fragment"])
     partial = partial.select("a", "b", "size_a", "size_b", F.size(F.array_intersect("_a", "_b")).alias("_n"))
     total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("_n").alias("_n"))
@@ -174,11 +182,12 @@ def _grouped(meetings: DataFrame, fragments: DataFrame, similar: int) -> DataFra
     links = spark.createDataFrame([], "src long, dst long")
     groups = spark.createDataFrame([], "set long, component long")
     for turn in range(PIVOT_ROUNDS + 1):
+        draw = F.xxhash64("set", F.lit(turn)) if turn else -F.col("reach")
         at = meetings.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
         apart = at.groupBy("key").agg(
             F.min("component").alias("_low"),
             F.max("component").alias("_high"),
-            F.min(F.struct(F.xxhash64("set", F.lit(turn)).alias("draw"), "set", "n", "component")).alias("_pivot"),
+            F.min(F.struct(draw.alias("draw"), "set", "n", "component")).alias("_pivot"),
         )
         apart = apart.where("_low != _high").select("key", "_pivot")
         if turn < PIVOT_ROUNDS:
@@ -221,9 +230,12 @@ def similar_groups(
     )
     one = materialize(one.withColumn("set", F.monotonically_increasing_id()), "ngrams")
     keys = one.select(F.explode("keys").alias("key"), "set", "n")
-    shared = keys.groupBy("key").agg(F.min("set").alias("_a"), F.max("set").alias("_b")).where("_a != _b")
-    shared = materialize(shared.select("key"), "ngrams")
+    shared = keys.groupBy("key").agg(F.min("set").alias("_a"), F.max("set").alias("_b"), F.count(F.lit(1)).alias("sets"))
+    shared = materialize(shared.where("_a != _b").select("key", "sets"), "ngrams")
     meetings = materialize(keep_possible(keys, "key", shared, "key").join(shared, "key"), "ngrams")
+    reach = meetings.groupBy("set").agg(F.sum("sets").alias("reach"), F.count(F.lit(1)).alias("_keys"))
+    reach = reach.where(F.col("_keys") >= SHARED_KEYS).select("set", "reach")
+    meetings = materialize(meetings.drop("sets").join(reach, "set"), "ngrams")
 
     wanted = one.join(meetings.select("set").distinct(), "set").select("set", F.col("_at._id").alias("_i"), F.col("_at._hash").alias("_h"))
     wanted = materialize(wanted, "ngrams")

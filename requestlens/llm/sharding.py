@@ -3,8 +3,9 @@
 Documents are linked when their texts are equal. Each starts in the shard
 that a hash gives it. In every round, the linked documents that sit in other
 shards want to join the shard where most of their group is, and a shard takes
-in as many as its quota allows. Only counts by group and shard take part
-in the rounds, so a group is at most one row per shard, whatever its size.
+in as many as its quota allows. The rounds go on until every group is in one
+shard. Only counts by group and shard take part in them, so a group is at most
+one row per shard, whatever its size.
 
 A last pass makes the sizes exact. It numbers the documents shard by shard and
 group by group and cuts the sequence into equal stretches, which moves the
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from requestlens.llm.tables import text_or_empty
 from requestlens.operators.materialize import materialize
 
-ROUNDS = 5
 SLACK = 0.05
 LARGEST_GROUP = 100_000
 ROWS_PER_BUCKET = 20_000
@@ -32,35 +32,46 @@ def _share(*seed: Column | str) -> Column:
     return F.pmod(F.xxhash64(*seed), F.lit(1_000_003)) / 1_000_003
 
 
-def propagate(groups: DataFrame, loads: DataFrame, quota: float, rounds: int = ROUNDS) -> DataFrame:
+def propagate(groups: DataFrame, loads: DataFrame, quota: float) -> DataFrame:
     """Move the members of groups together. (group, home, n) becomes (group, home, shard).
 
     `home` is where n members of the group start and `loads` has the number
-    of other documents, `fixed`, in every shard.
+    of other documents, `fixed`, in every shard. `quota` is above the mean
+    load, so some shard is always open. A group that has moved is whole and
+    stays, and every round moves at least one, so the rounds come to an end.
     """
     state = materialize(groups.withColumn("shard", F.col("home")), "sharding")
-    for turn in range(rounds):
+    turn = 0
+    while True:
         here = state.groupBy("group", "shard").agg(F.sum("n").alias("n"))
         used = loads.join(here.groupBy("shard").agg(F.sum("n").alias("_n")), "shard", "left")
         used = used.select("shard", (F.col("fixed") + F.coalesce("_n", F.lit(0))).alias("used"))
         # One row per shard. Full shards attract nobody in this round.
-        open_shards = F.broadcast(used.where(F.col("used") < quota))
-        votes = here.join(open_shards, "shard").groupBy("group")
-        votes = votes.agg(F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard", "used")).alias("_v"))
-        votes = votes.select("group", F.col("_v.shard").alias("target"), F.col("_v.used").alias("used"))
-        wishes = state.join(votes, "group", "left")
-        movers = wishes.where(F.col("target") != F.col("shard"))
-        demand = F.broadcast(movers.groupBy("target").agg(F.sum("n").alias("demand")))
-        room = (F.lit(quota) - F.col("used")) / F.col("demand")
-        moves = (F.col("target") != F.col("shard")) & (_share("group", F.lit(turn)) < room)
-        moved = wishes.join(demand, "target", "left").select(
-            "group", "home", "n", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"), moves.alias("moved")
+        open_shards = used.where(F.col("used") < quota)
+        listed = F.broadcast(open_shards.agg(F.sort_array(F.collect_list("shard")).alias("_open")))
+        vote = F.when(F.array_contains("_open", F.col("shard")), F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))
+        votes = here.crossJoin(listed).groupBy("group", "_open").agg(F.max(vote).alias("_v"), F.count(F.lit(1)).alias("_shards"))
+        # A group that sits in full shards only may gather in any open one.
+        other = F.get("_open", F.pmod(F.xxhash64("group", F.lit(turn)), F.size("_open")).cast("int"))
+        votes = votes.where("_shards > 1").select("group", F.coalesce("_v.shard", other).alias("target"))
+        wishes = state.join(votes, "group", "left").withColumn("_share", _share("group", F.lit(turn)))
+        demand = wishes.where(F.col("target") != F.col("shard")).groupBy("target")
+        demand = demand.agg(F.sum("n").alias("_demand"), F.min("_share").alias("_first"))
+        room = open_shards.join(demand, F.col("shard") == F.col("target"))
+        room = F.broadcast(room.select("target", "_first", ((F.lit(quota) - F.col("used")) / F.col("_demand")).alias("_room")))
+        moves = (F.col("_share") < F.col("_room")) | (F.col("_share") == F.col("_first"))
+        moved = wishes.join(room, "target", "left").select(
+            "group",
+            "home",
+            "n",
+            F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"),
+            (F.col("target").isNotNull() & ~moves).alias("waits"),
         )
         written = materialize(moved, "sharding")
-        state = written.drop("moved")
-        if written.where("moved").isEmpty():
-            break
-    return state.select("group", "home", "shard")
+        state = written.drop("waits")
+        if written.where("waits").isEmpty():
+            return state.select("group", "home", "shard")
+        turn += 1
 
 
 def _numbered(rows: DataFrame, buckets: int) -> DataFrame:

@@ -124,6 +124,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(h) > 1 for h in homes.values()) <= 15
 
 
+def test_groups_are_whole_when_most_documents_are_copies(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 200).alias("text"))
+    placed = sharding.assign_shards(docs, 20).join(docs, "doc_id")
+    split = placed.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count()
+    assert split <= 19  # one for each border between two shards
+
+
 def test_closest_match_equals_the_distance_table():
     rng = random.Random(1)
     for _ in range(300):

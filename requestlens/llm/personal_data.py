@@ -78,29 +78,42 @@ def discovered_instances(
     Seeds have a kind, others NULL. In each round a pattern's score for a
     kind is the summed score of its distinct instances of that kind over
     their number plus one, and an instance takes the kind and score of its
-    best pattern with at least `min_seeds` trusted instances. Seeds keep score 1.
+    best pattern with at least `min_seeds` trusted instances. After `rounds`
+    rounds, instances with `min_score` or more keep their kind and score like
+    seeds, and the others start anew without one, so that guesses can't
+    confirm each other for ever. This goes on until no new instance is
+    trusted. Seeds keep score 1.
     """
     edges = mentions.select("kind", "instance", F.explode("patterns").alias("pattern"))
-    edges = edges.groupBy("pattern", "instance").agg(F.max("kind").alias("seed"))
-    # Patterns without enough seeds can never count.
-    useful = edges.groupBy("pattern").agg(F.count("seed").alias("_n"), F.count(F.lit(1)).alias("_all"))
-    useful = useful.where((F.col("_n") >= min_seeds) & (F.col("_all") > F.col("_n")))
-    edges = materialize(edges.join(useful.select("pattern"), "pattern"), "personal-data")
-    trusted = edges.select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).where("kind IS NOT NULL")
-    trusted = found = trusted.distinct()
-    for _ in range(rounds):
-        size = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("_all"))
-        scores = edges.join(trusted, "instance").groupBy("pattern", "kind").agg(
-            F.sum("score").alias("_sum"), F.sum((F.col("score") >= min_score).cast("int")).alias("_n")
+    edges = edges.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
+    # Patterns with too few instances can never count, and those with seeds alone find nothing.
+    useful = edges.groupBy("pattern").agg(F.count("kind").alias("_n"), F.count(F.lit(1)).alias("_all"))
+    size = materialize(useful.where((F.col("_all") >= min_seeds) & (F.col("_all") > F.col("_n"))).drop("_n"), "personal-data")
+    edges = edges.join(size.select("pattern"), "pattern").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0))
+    edges = materialize(edges, "personal-data")
+    found = None
+    while True:
+        known = edges.where("kind IS NOT NULL").groupBy("instance", "kind").agg(F.max("score").alias("score"))
+        trusted = known
+        for _ in range(rounds):
+            scores = edges.select("pattern", "instance").join(trusted, "instance").groupBy("pattern", "kind").agg(
+                F.sum("score").alias("_sum"), F.sum((F.col("score") >= min_score).cast("int")).alias("_n")
+            )
+            scores = scores.join(size, "pattern").where(F.col("_n") >= min_seeds)
+            scores = scores.select("pattern", F.struct((F.col("_sum") / (F.col("_all") + 1)).alias("score"), "kind").alias("_s"))
+            new = edges.where("kind IS NULL").select("pattern", "instance").join(scores, "pattern")
+            new = new.groupBy("instance").agg(F.max("_s").alias("_best")).select("instance", "_best.kind", "_best.score")
+            guessed = materialize(new, "personal-data")
+            trusted = known.unionByName(guessed)
+        fresh = guessed.where(F.col("score") >= min_score)
+        found = fresh if found is None else found.unionByName(fresh)
+        if fresh.isEmpty():
+            return found.select("instance", "kind")
+        fresh = fresh.select("instance", F.col("kind").alias("_kind"), F.col("score").alias("_score"))
+        edges = edges.join(fresh, "instance", "left").select(
+            "pattern", "instance", F.coalesce("kind", "_kind").alias("kind"), F.coalesce("score", "_score").alias("score")
         )
-        scores = scores.join(size, "pattern").where(F.col("_n") >= min_seeds)
-        scores = scores.select("pattern", "kind", (F.col("_sum") / (F.col("_all") + 1)).alias("score"))
-        new = edges.where("seed IS NULL").join(scores, "pattern").groupBy("instance")
-        new = new.agg(F.max(F.struct("score", "kind")).alias("_best")).select("instance", "_best.kind", "_best.score")
-        found = materialize(new, "personal-data")
-        seeds = edges.where("seed IS NOT NULL").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
-        trusted = seeds.distinct().unionByName(found)
-    return found.where(F.col("score") >= min_score).select("instance", "kind")
+        edges = materialize(edges, "personal-data")
 
 
 def find_personal_data(

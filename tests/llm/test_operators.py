@@ -61,6 +61,15 @@ def test_personal_data_learns_contexts(spark):
     assert [tuple(s) for s in got[102]["matched"]] == [("ip", 37, 45), ("phone", 2, 19)]
 
 
+def test_found_identifiers_bring_in_new_patterns(spark):
+    rows = [("email", i, ["strong"]) for i in range(100)] + [(None, i, ["strong", "weak"]) for i in range(100, 147)]
+    rows += [("email", i, ["weak"]) for i in range(200, 203)] + [(None, i, ["weak"]) for i in range(203, 206)]
+    rows += [("email", i, ["vague"]) for i in range(300, 306)] + [(None, i, ["vague"]) for i in range(306, 400)]
+    mentions = spark.createDataFrame(rows, "kind string, instance long, patterns array<string>")
+    got = personal_data.discovered_instances(mentions).collect()
+    assert sorted(r["instance"] for r in got) == [*range(100, 147), *range(203, 206)]
+
+
 def test_secrets_tell_copied_from_owned(spark):
     key = "AKIA" + "ABCDEFGH" * 2
     rows = [(i, f"id {key} end", f"repo{i}", f"owner{i}", "") for i in range(3)] + [(9, 'Token = "abc123xyz" token: abc', "repo9", "owner9", "")]

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, ngram_join, packing, personal_data, sharding, token_counts, toxicity
+from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, merkle, ngram_join, packing, personal_data, sharding, token_counts, toxicity
 from requestlens.llm.spans import listed
 from requestlens.llm.tables import read_documents, read_table, vocabulary_file
 
@@ -130,3 +130,22 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by four-word shingles with a Jaccard similarity of 0.85 or more."""
     return ngram_join.similar_groups(read_documents(spark, tables_dir), words=4, similar=85)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on copies of which one in seven has a wrong n_chars."""
+    docs = read_documents(spark, tables_dir)
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    wrong = merkle.row_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields])
+    proved = merkle.prove_rows(docs.withColumn("_claimed", F.when(altered, wrong)), fields, keep=["_claimed"])
+    proved = proved.withColumn("folded_root", merkle.folded(F.coalesce("_claimed", "leaf"), F.col("path")))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(merkle.siblings(F.col("path")), "").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

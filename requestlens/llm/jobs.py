@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, merkle, ngram_join, packing, personal_data, sharding, token_counts, toxicity
+from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, merkle, ngram_join, packing, personal_data, prefix_trie, sharding, token_counts, toxicity
 from requestlens.llm.spans import listed
 from requestlens.llm.tables import read_documents, read_table, vocabulary_file
 
@@ -149,3 +149,15 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared beginnings of conversations that continue the first of their twenty with up to three of its turns."""
+    turns = read_table(spark, tables_dir, "conversations")
+    ids = turns.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id IS NOT NULL").distinct()
+    heads = ids.select(
+        "conv_id",
+        (F.col("conv_id") - F.col("conv_id") % 20).alias("base_id"),
+        (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).alias("head"),
+    )
+    return prefix_trie.prefix_trie(turns, heads)

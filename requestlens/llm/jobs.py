@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import credentials, decontamination, fingerprints, line_dedup, merkle, ngram_join, packing, personal_data, prefix_trie, sharding, token_counts, toxicity
+from requestlens.llm import credentials, decontamination, fingerprints, language_model, line_dedup, merkle, ngram_join, packing, personal_data, prefix_trie, sharding, token_counts, toxicity
 from requestlens.llm.spans import listed
 from requestlens.llm.tables import read_documents, read_table, vocabulary_file
 
@@ -161,3 +161,10 @@ def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).alias("head"),
     )
     return prefix_trie.prefix_trie(turns, heads)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under models that have not seen a tenth of them."""
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = language_model.score_texts(read_documents(spark, tables_dir), ~unseen)
+    return scored.select("doc_id", unseen.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])

@@ -128,12 +128,12 @@ def _bundles(docs: DataFrame) -> DataFrame:
 
 def _follows(n: Column, total: Column) -> Column:
     """log10 probability of a byte that followed n times: half a count of each kind is left for escapes."""
-    return F.log10((n - 0.5) / total)
+    return F.log10(F.try_divide(n - 0.5, total))
 
 
 def _escape(kinds: Column, total: Column) -> Column:
     """log10 probability of a byte of another kind, 0 where no kind is left."""
-    return F.when(kinds > 0, F.log10(0.5 * kinds / total)).otherwise(0.0)
+    return F.when(kinds > 0, F.log10(F.try_divide(0.5 * kinds, total))).otherwise(0.0)
 
 
 def context_trie(counts: DataFrame) -> DataFrame:

@@ -68,6 +68,39 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[real], starts
 
 
+class Lookup:
+    """Places of many numbers in an array of distinct ones, by hashing with linear probing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.bits = keys, max(4, int(2 * len(keys)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        left, at = np.arange(len(keys), dtype=np.int32), self._spot(keys)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            lost = self.slots[at] != left
+            left, at = left[lost], self._next(at[lost])
+
+    def _spot(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return (at + 1) & ((1 << self.bits) - 1)
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        """Where each number stands; all of them must be among the keys."""
+        at = self._spot(numbers)
+        found = self.slots[at]
+        left = np.flatnonzero(self.keys[found] != numbers)
+        at = at[left]
+        while len(left):
+            at = self._next(at)
+            found[left] = self.slots[at]
+            wrong = self.keys[found[left]] != numbers[left]
+            left, at = left[wrong], at[wrong]
+        return found
+
+
 def _counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     parts = [np.unique(contexts(chunk)[0], return_counts=True) for chunk in _chunks(texts)]
     if not parts:
@@ -181,8 +214,7 @@ def _scored(words: int, kinds: int):
         is_gram = sent["is_gram"].to_numpy(zero_copy_only=False)
         count = np.zeros(int((~is_gram).sum()))
         count[key[~is_gram]] = value[~is_gram]
-        order = np.argsort(key[is_gram])
-        grams, chances = key[is_gram][order], value[is_gram][order]
+        grams, chances = Lookup(key[is_gram]), value[is_gram]
         log_share = np.log10((count + SMOOTHING) / (words + SMOOTHING * (kinds + 1)))
 
         places: dict[bytes, int] = {}
@@ -198,7 +230,7 @@ def _scored(words: int, kinds: int):
             out["n_known"].append(np.add.reduceat((count[at] > 0).astype(np.int64), starts))
             out["base_score"].append(np.add.reduceat(log_share[at], starts))
             held, starts = contexts(chunk)
-            out["score"].append(np.add.reduceat(chances[np.searchsorted(grams, held)], starts))
+            out["score"].append(np.add.reduceat(chances[grams.places(held)], starts))
         columns = {name: np.concatenate(parts) for name, parts in out.items()}
         return pa.table({"id": bundle["ids"].combine_chunks().flatten(), **columns})
 

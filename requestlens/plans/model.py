@@ -246,8 +246,11 @@ def _enters_fact() -> Column:
     )
 
 
-def fact_service_request(located_rows: DataFrame) -> DataFrame:
-    """Scope rows with a created date and a matching location; keys replace values."""
+def fact_service_request(located_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scope rows with a created date and a matching location; keys replace values.
+
+    Columns named in `keep` are carried along at the end.
+    """
     return located_rows.where(_enters_fact()).select(
         "unique_key",
         _created_key(located_rows).alias("created_date_key"),
@@ -257,6 +260,7 @@ def fact_service_request(located_rows: DataFrame) -> DataFrame:
         "location_key",
         "resolution_description_1",
         "resolution_description_2",
+        *keep,
     )
 
 

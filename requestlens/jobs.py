@@ -8,14 +8,18 @@ write under a fresh folder inside the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlens.operators.materialize import materialize
 from requestlens.plans import analyses as A
 from requestlens.plans import history as H
 from requestlens.plans import incremental as I
 from requestlens.plans import landing as L
 from requestlens.plans import learning as ML
+from requestlens.plans import load as LO
 from requestlens.plans import merge as G
 from requestlens.plans import model as M
 from requestlens.plans import places as PL
@@ -24,6 +28,7 @@ from requestlens.plans import quality as Q
 from requestlens.plans import reports as R
 from requestlens.plans import sketches as K
 from requestlens.plans import snapshot as S
+from requestlens.plans import versions as V
 from requestlens.sources import rest
 from requestlens.sources.tables import read_history, read_pages, read_runs, table_path
 from requestlens.workspace import new_run_dir
@@ -172,22 +177,32 @@ def gated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.gated_publish(read_history(spark, tables_dir), target, raise_on_failure=False)
 
 
+def publish_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all but faulty requests into a fresh folder; return the fact."""
+    star = P.publish_with_quarantine(read_history(spark, tables_dir), new_run_dir(spark, "published"), raise_on_failure=False)
+    return star.fact
+
+
 def publish_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the snapshot, then apply the landed pages incrementally; return the new fact.
+    """Build a maintained star of the history, apply the landed extracts one by one, and return its fact.
 
-    When the quality gate blocks the first publication there is no
-    published star to update, so the fact of a full rebuild on the merged
-    state is returned without publishing.
+    A failed check keeps the published tables as they are; the maintained
+    star, which is returned, moves on.
     """
-    history = read_history(spark, tables_dir)
     pages = read_pages(spark, tables_dir)
-    landed = L.landed_as_history(L.land_pages(pages), pages)
-    current = S.current_requests(history)
-    target = new_run_dir(spark, "published")
-    publisher = I.IncrementalPublisher(spark, target)
-    if publisher.initialize(current, raise_on_failure=False).passed:
-        return publisher.apply(landed, raise_on_failure=False).fact
-    return G.publish_rebuilt(current, landed, target, raise_on_failure=False)
+    landed = materialize(L.landed_as_history(L.land_pages(pages), pages), "landed_records")
+    publisher = I.IncrementalPublisher(spark, new_run_dir(spark, "published"))
+    last = publisher.apply(read_history(spark, tables_dir), raise_on_failure=False)
+    for row in landed.select("extract_id").distinct().orderBy("extract_id").collect():
+        last = publisher.apply(landed.where(F.col("extract_id") == row["extract_id"]), raise_on_failure=False)
+    return last.table("fact_service_request")
+
+
+def load_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole load into a fresh folder, from recorded responses to the star read back."""
+    target = new_run_dir(spark, "load")
+    loaded = LO.load_from_source(read_pages(spark, tables_dir), target, read_history(spark, tables_dir), raise_on_failure=False)
+    return loaded.requests
 
 
 # --- reports on the snapshot and the model ----------------------------------
@@ -283,11 +298,20 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.duplicate_rows_report(read_history(spark, tables_dir))
 
 
+def request_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.request_versions(read_history(spark, tables_dir))
+
+
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.fact_change_feed(read_history(spark, tables_dir))
+
+
 # --- landing API pages ------------------------------------------------------
 
 
 def land_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.land_pages(read_pages(spark, tables_dir))
+    """Land the pages in a fresh folder and return the landed records."""
+    return LO.land(read_pages(spark, tables_dir), new_run_dir(spark, "landing"))
 
 
 def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,25 +322,28 @@ def page_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.page_field_coverage(L.land_pages(read_pages(spark, tables_dir)))
 
 
-def limit_landing(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
-    """The newest extract of the pages, capped at n records."""
-    landed = L.land_pages(read_pages(spark, tables_dir))
-    newest = landed.agg(F.max("extract_id")).collect()[0][0]
-    return L.limit_landing(landed, newest if newest is not None else -1, n)
+def limit_landing(spark: SparkSession, tables_dir: str, n: int = 1_000_000) -> DataFrame:
+    """Every extract of the pages, capped at n records each."""
+    return L.limit_landing(L.land_pages(read_pages(spark, tables_dir)), n=n)
 
 
 def read_landed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the pages as JSON Lines in a fresh folder, then read the folder back."""
+    """Land the pages as JSON Lines in a fresh folder, then read the folder back.
+
+    Lines that are no JSON objects are left out and logged as a count per extract.
+    """
     folder = new_run_dir(spark, "landing")
-    L.write_landing(L.land_pages(read_pages(spark, tables_dir)), folder)
-    return L.read_landed_snapshot(spark, folder)
+    LO.land(read_pages(spark, tables_dir), folder)
+    for row in L.corrupt_lines(spark, f"{folder}/{LO.RECORDS}").collect():  # one per run at most
+        logging.getLogger(__name__).warning("extract %s: %s corrupt lines", row["extract_id"], row["corrupt_lines"])
+    return L.read_landed_snapshot(spark, f"{folder}/{LO.RECORDS}")
 
 
 def merge_new_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = read_history(spark, tables_dir)
+    """Merge the history and the landed pages into a written current table; return it."""
     pages = read_pages(spark, tables_dir)
     landed = L.landed_as_history(L.land_pages(pages), pages)
-    return G.merge_new_extracts(S.current_requests(history), landed)
+    return G.merge_into(new_run_dir(spark, "current"), read_history(spark, tables_dir), landed)
 
 
 # --- approximate answers and places -----------------------------------------

@@ -325,7 +325,12 @@ def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bo
     it, so a period filter on the fact or the view reaches the Parquet scan
     as a plain column predicate and row-group statistics skip other days.
     """
-    clean = scope_rows(history, scope).withColumn("created_date_key", date_key("created_date"))
+    return star_of(scope_rows(history, scope), materialize_clean)
+
+
+def star_of(clean: DataFrame, materialize_clean: bool = True) -> StarSchema:
+    """Every table of the star, from cleaned scope rows."""
+    clean = clean.withColumn("created_date_key", date_key("created_date"))
     if materialize_clean:
         clean = materialize(clean.sortWithinPartitions("created_date_key"), "clean_scope_rows")
     dates = dim_date(clean)
@@ -337,7 +342,7 @@ def build_star(history: DataFrame, scope: Scope = Scope(), materialize_clean: bo
         clean=clean,
         dim_date=dates,
         dim_location=locations,
-        dim_complaint_type=dim_complaint_type(history.sparkSession),
+        dim_complaint_type=dim_complaint_type(clean.sparkSession),
         fact=fact_service_request(rows),
         view=analysis_view(rows),
         rejected=rejected_requests(rows),

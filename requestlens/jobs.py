@@ -22,6 +22,7 @@ from requestlens.plans import learning as ML
 from requestlens.plans import load as LO
 from requestlens.plans import merge as G
 from requestlens.plans import model as M
+from requestlens.plans import patterns as PT
 from requestlens.plans import places as PL
 from requestlens.plans import publish as P
 from requestlens.plans import quality as Q
@@ -435,3 +436,27 @@ def cluster_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.status_transitions(read_history(spark, tables_dir))
+
+
+# --- patterns in time and place ----------------------------------------------
+
+
+def address_normalization_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return PT.address_normalization_report(star.clean, star.dim_location)
+
+
+def hotspot_season_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.hotspot_season_lift(_star(spark, tables_dir).view)
+
+
+def request_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.request_incidents(_star(spark, tables_dir).view)
+
+
+def recurrence_after_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.recurrence_after_closing(_star(spark, tables_dir).view)
+
+
+def complaint_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.complaint_seasons(_star(spark, tables_dir).view)

@@ -1,44 +1,32 @@
 """The current state of every request, maintained from the landed history stream.
 
-A streaming aggregation keyed by unique_key keeps, in Spark's checkpointed
-state store, the row of the greatest extract_id seen so far; in update mode
-each micro-batch emits only the keys it changed, and those rows are
-upserted into the keyed output log. A row of an older extract arriving late
-cannot replace a newer one, and a restart resumes from the checkpoint with
-the same state.
+Each micro-batch is upserted into a written table with one row per request. Only
+a row of a later extract replaces a request's row, so parts of an extract may
+come in any order, and a batch that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from requestlens.operators.relational import latest_per_key
+from requestlens.plans.merge import CURRENT, merge_into
 from requestlens.schemas import SNAPSHOT_COLUMNS
-from requestlens.streaming.common import history_stream, log_path, run_to_end, write_log
-
-LOG = "current_changes"
+from requestlens.sources.sinks import read_table
+from requestlens.streaming.common import history_stream, run_to_end
 
 
 def start_current_requests(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Consume the landing folder `source` and upsert changed keys under `out`."""
-    rows = history_stream(spark, source).select(*SNAPSHOT_COLUMNS)
-    others = [c for c in SNAPSHOT_COLUMNS if c != "unique_key"]
-    state = rows.groupBy("unique_key").agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col("extract_id")).alias("_row")
-    )
-    changed = state.select("unique_key", *[F.col(f"_row.{c}").alias(c) for c in others])
+    """Consume the landing folder `source` and upsert its requests into the table under `out`."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_log(batch, out, LOG, batch_id)
+        merge_into(out, batch.select(*SNAPSHOT_COLUMNS))
 
-    run_to_end(changed, upsert, checkpoint, output_mode="update")
+    run_to_end(history_stream(spark, source), upsert, checkpoint)
 
 
 def current_requests_table(spark: SparkSession, out: str) -> DataFrame:
-    """The keyed table: per key, its row from the latest batch that changed it."""
-    changes = spark.read.parquet(log_path(out, LOG))
-    return latest_per_key(changes, ["unique_key"], ["batch_id"]).select(*SNAPSHOT_COLUMNS)
+    """The table as it is now: every request's row of its latest extract."""
+    return read_table(spark, out, CURRENT).select(*SNAPSHOT_COLUMNS)
 
 
 def stream_current_requests(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:

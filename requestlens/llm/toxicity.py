@@ -1,13 +1,18 @@
 """Toxic passages by maximum-scoring segments of word log-odds.
 
-Fitting counts the toxic and clean labelled texts that hold a word and turns
-the counts into log-odds with a Dirichlet prior, so rare words stay near zero. Scanning a
-text adds the weights up and finds every maximal segment in one linear pass.
-By extreme-value theory the best segment of a clean text of n words exceeds a
+Fitting counts the toxic and clean labelled texts that hold a word, and those that
+hold any word with the same beginning. The counts become log-odds with Dirichlet
+priors: a word expects the share of its beginning, which expects that of its
+own beginning, up to the share of all texts. So the forms of a rare word speak
+for each other, and a word that was never counted gets the odds of its beginning.
+
+Scanning a text adds the weights up and finds every maximal segment in one linear
+pass. By extreme-value theory the best segment of a clean text of n words exceeds a
 score S about K * n * exp(-rate * S) times; this expected number says how
 surprising a passage is, whatever the length of its text. The surprise of a
-text's passages, summed, is mapped to a probability on labelled texts whose
-words were not counted.
+text's passages, summed, is mapped to a probability. For that, each half of the
+labelled texts is scanned with the weights of the other half; the final weights
+come from all of them.
 """
 
 from __future__ import annotations
@@ -26,17 +31,21 @@ from pyspark.sql import functions as F
 from requestlens.llm.tables import text_or_empty
 
 WORD = re.compile(r"[^\W\d_]+")
-PRIOR_WORDS = 2_000.0
-DRIFT = 0.7
-CAUTION = 2.0
-MIN_COUNT = 5
+PRIOR_TEXTS = 10.0
+DRIFT = 2.0
+MIN_COUNT = 3
+BEGINNING = range(4, 11)  # lengths
+WHOLE = "$"  # marks a whole word among beginnings
+KNOWN_WORDS = 1_000_000
 EULER = 0.5772156649
+# Stand among the counted words for the number of texts and of words; no word holds a blank.
+TEXTS, WORDS = "all texts", "all words"
 SIGNIFICANT = 0.01
 
 
 @dataclass
 class ToxicityModel:
-    """Word weights, the extreme-value law of clean texts and the map to a probability."""
+    """Weights of words and their beginnings, the extreme-value law of clean texts and the map to a probability."""
 
     weights: dict[str, float] = field(default_factory=dict)
     rate: float = 1.0
@@ -47,6 +56,12 @@ class ToxicityModel:
     def probability(self, evidence: float) -> float:
         return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, self.intercept + self.slope * evidence))))
 
+    def weight(self, word: str) -> float:
+        """What a word adds to a segment: the weight of its longest known beginning, or less than nothing."""
+        if word[: BEGINNING.start] not in self.weights and word + WHOLE not in self.weights:
+            return -DRIFT
+        return next((self.weights[b] for b in reversed(beginnings(word)) if b in self.weights), -DRIFT)
+
     def surprise(self, score: float, words: int) -> float:
         """-log of the expected number of passages as good in a clean text of this length, at least 0."""
         return max(0.0, self.rate * score - self.log_k - math.log(words))
@@ -79,32 +94,40 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for low, high, start, end, _ in kept]
 
 
-def word_weights(toxic: dict[str, int], clean: dict[str, int]) -> dict[str, float]:
-    """Log-odds of words in toxic against clean text, with a Dirichlet prior of the pooled shares.
+def beginnings(word: str) -> list[str]:
+    """The beginnings of a word that are counted, the shortest first, and the whole word."""
+    return [*(word[:n] for n in BEGINNING if n <= len(word)), word + WHOLE]
+
 
-    Each is lowered by CAUTION standard errors, so that chance finds among
-    very many words don't count, and by DRIFT, which makes the sum over
-    ordinary text fall.
+def word_weights(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
+    """Log-odds of words and beginnings in toxic against clean texts, less DRIFT, which makes ordinary text fall.
+
+    Each is drawn to the share of its longest shorter beginning, as strongly as
+    PRIOR_TEXTS texts. Only what can add to a segment is returned, and what
+    lies below such a beginning or on the way to it.
     """
-    n_toxic, n_clean = sum(toxic.values()), sum(clean.values())
     if not n_toxic or not n_clean:
         return {}
-    weights = {}
-    for word in toxic:
-        a, b = toxic[word], clean.get(word, 0)
-        prior = PRIOR_WORDS * (a + b) / (n_toxic + n_clean)
-        odds = math.log((a + prior) / (n_toxic + PRIOR_WORDS - a - prior))
-        odds -= math.log((b + prior) / (n_clean + PRIOR_WORDS - b - prior))
-        weight = odds - CAUTION * math.sqrt(1 / (a + prior) + 1 / (b + prior)) - DRIFT
-        if weight > 0:
-            weights[word] = weight
+    usual = n_toxic / (n_toxic + n_clean)
+    shares: dict[str, float] = {}
+    weights: dict[str, float] = {}
+    for key in sorted(toxic, key=lambda k: (len(k.rstrip(WHOLE)), k.endswith(WHOLE))):
+        stem = key.removesuffix(WHOLE)
+        above = next((stem[:n] for n in reversed(BEGINNING) if n <= len(stem) and stem[:n] != key and stem[:n] in shares), None)
+        a, b = toxic[key], clean.get(key, 0)
+        share = shares[key] = (a + PRIOR_TEXTS * shares.get(above, usual)) / (a + b + PRIOR_TEXTS)
+        weight = math.log(share / (1 - share)) - math.log(usual / (1 - usual)) - DRIFT
+        if weight > 0 or weights.get(above, 0) > 0:
+            weights[key] = weight if weight > 0 else -DRIFT
+            if weight > 0 and len(stem) > BEGINNING.start:
+                weights.setdefault(stem[: BEGINNING.start], -DRIFT)
     return weights
 
 
-def _clean_rate(weights: dict[str, float], clean: dict[str, int]) -> float:
+def _clean_rate(weights: dict[str, float], clean: dict[str, int], words: int) -> float:
     """The rate at which high segment scores die out in clean text: where the mean of exp(rate * weight) is 1."""
-    total = sum(clean.values()) + len(weights)
-    shares = [((clean.get(w, 0) + 1) / total, s) for w, s in weights.items()]
+    total = words + len(weights)
+    shares = [((clean.get(w, 0) + 1) / total, s) for w, s in weights.items() if s > 0]
     rest = 1.0 - sum(p for p, _ in shares)
     low, high = 1e-6, 20.0
     for _ in range(60):
@@ -125,8 +148,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_rows` labelled rows, those with the smallest hash of their id.
 
-    Half of them give the word counts, the other half the calibration. Rows
-    with a NULL id or label are left out, and NULL texts count as empty.
+    Rows with a NULL id or label are left out, and NULL texts count as empty.
     Without toxic or without clean rows, the model finds no passage and gives
     every text the share of toxic labels.
     """
@@ -135,41 +157,51 @@ def fit_toxicity(
     known = known.withColumn("_order", F.xxhash64("_id")).orderBy("_order", "_id", "_toxic").limit(max_rows)
     texts = docs.select(docs[id_column].alias("_id"), text_or_empty(text_column).alias("_text"))
     # The labelled sample is at most max_rows narrow rows.
-    sample = texts.join(F.broadcast(known), "_id").select("_text", "_toxic", (F.col("_order") % 2 == 0).alias("_counted"))
+    sample = texts.join(F.broadcast(known), "_id").select("_text", "_toxic", F.pmod("_order", F.lit(2)).cast("int").alias("_half"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = (Counter(), Counter())
+        counts = {(toxic, half): Counter() for toxic in (0, 1) for half in (0, 1)}
         for batch in batches:
-            for text, toxic in zip(batch["_text"], batch["_toxic"]):
-                counts[toxic != 0].update(set(WORD.findall(text.lower())))  # repeats in one text say little
-        for toxic, words in enumerate(counts):
-            yield pd.DataFrame({"word": list(words), "toxic": toxic, "n": list(words.values())}).astype({"word": object})
-
-    counted = sample.where("_counted").select("_text", "_toxic").mapInPandas(count, "word string, toxic int, n long")
+            for text, toxic, half in zip(batch["_text"], batch["_toxic"], batch["_half"]):
+                words = set(WORD.findall(text.lower()))  # repeats in one text say little
+                found = counts[int(toxic != 0), half]
+                found.update({b for w in words for b in beginnings(w)})
+                found.update({TEXTS: 1, WORDS: len(words)})
+        for (toxic, half), words in counts.items():
+            yield pd.DataFrame({"word": list(words), "toxic": toxic, "half": half, "n": list(words.values())}).astype({"word": object})
+
+    counted = sample.mapInPandas(count, "word string, toxic int, half int, n long")
+    kinds = {f"{name}{half}": (toxic, half) for toxic, name in enumerate(("clean", "toxic")) for half in (0, 1)}
     by_word = counted.groupBy("word").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-        F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("clean"),
+        *[F.sum(F.when((F.col("toxic") == t) & (F.col("half") == h), F.col("n")).otherwise(0)).alias(c) for c, (t, h) in kinds.items()]
     )
-    rows = by_word.where(F.col("toxic") + F.col("clean") >= MIN_COUNT).toPandas()
-    toxic = dict(zip(rows["word"], rows["toxic"].astype(int)))
-    clean = dict(zip(rows["word"], rows["clean"].astype(int)))
-    model = ToxicityModel(word_weights(toxic, clean))
-    if model.weights:
-        model.rate = _clean_rate(model.weights, clean)
-
-    held = sample.where(~F.col("_counted"))
-    found = held.select("_toxic", _passages(model)("_text").alias("_f")).select("_toxic", "_f.words", "_f.segments").toPandas()
+    in_toxic = F.col("toxic0") + F.col("toxic1")
+    telling = (in_toxic >= 2) & (in_toxic + F.col("clean0") + F.col("clean1") >= MIN_COUNT)
+    rows = by_word.where(telling | F.col("word").isin(TEXTS, WORDS)).toPandas().set_index("word")
+
+    def fitted(halves: tuple[int, ...]) -> ToxicityModel:
+        toxic, clean = (sum(rows[f"{name}{h}"] for h in halves).astype(int).to_dict() for name in ("toxic", "clean"))
+        sizes = [(c.pop(TEXTS, 0), c.pop(WORDS, 0)) for c in (toxic, clean)]
+        toxic = {w: n for w, n in toxic.items() if n + clean[w] > 0}
+        model = ToxicityModel(word_weights(toxic, clean, sizes[0][0], sizes[1][0]))
+        if model.weights:
+            model.rate = _clean_rate(model.weights, clean, sizes[1][1])
+        return model
+
+    # Each half is scanned with what the other half taught.
+    found = []
+    for half in (0, 1):
+        other = fitted((1 - half,))
+        scanned = sample.where(F.col("_half") == half).select("_toxic", _passages(other)("_text").alias("_f"))
+        found += [(t, n, [s * other.rate for s in scores]) for t, n, scores in scanned.select("_toxic", "_f.words", "_f.segments").collect()]
+    model = fitted((0, 1))
     # The mean of an extreme-value law lies Euler's constant above its mode.
-    usual = [
-        model.rate * max(scores) - math.log(words)
-        for toxic, words, scores in found.itertuples(index=False)
-        if not toxic and len(scores)
-    ]
+    usual = [max(scores) - math.log(words) for toxic, words, scores in found if not toxic and scores]
     if usual:
         model.log_k = float(np.mean(usual)) - EULER
-    evidence = [sum(model.surprise(s, words) for s in scores) for _, words, scores in found.itertuples(index=False)]
+    evidence = [sum(max(0.0, s - model.log_k - math.log(words)) for s in scores) for _, words, scores in found]
     if evidence:
-        model.intercept, model.slope = _logistic(np.array(evidence), (found["_toxic"] != 0).to_numpy(float))
+        model.intercept, model.slope = _logistic(np.array(evidence), np.array([float(t != 0) for t, _, _ in found]))
     return model
 
 
@@ -193,16 +225,21 @@ def _passages(model: ToxicityModel):
 
     @F.pandas_udf("score double, words int, segments array<double>, passages array<struct<start:int,end:int,expected:double>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights = model.weights
+        weights: dict[str, float] = {}
         for texts in batches:
+            if len(weights) > KNOWN_WORDS:
+                weights.clear()
             rows = []
             for text in texts:
                 lowered = text.lower()
                 words = WORD.findall(lowered)
-                if weights.keys().isdisjoint(words):
+                for word in set(words).difference(weights):
+                    weights[word] = model.weight(word)
+                scores = list(map(weights.__getitem__, words))
+                if max(scores, default=0) <= 0:
                     rows.append((model.probability(0.0), len(words), [], []))
                     continue
-                segments = maximal_segments([weights.get(w, -DRIFT) for w in words])
+                segments = maximal_segments(scores)
                 surprises = [model.surprise(s, len(words)) for _, _, s in segments]
                 # Lower-casing can change the length of a text, so places are taken from the text itself.
                 spans = [m.span() for m in WORD.finditer(text if len(text) == len(lowered) else lowered)]

@@ -108,15 +108,15 @@ def word_weights(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
     """
     if not n_toxic or not n_clean:
         return {}
-    usual = n_toxic / (n_toxic + n_clean)
-    shares: dict[str, float] = {}
+    usual = n_clean / (n_toxic + n_clean)
+    shares: dict[str, float] = {}  # of clean texts
     weights: dict[str, float] = {}
     for key in sorted(toxic, key=lambda k: (len(k.rstrip(WHOLE)), k.endswith(WHOLE))):
         stem = key.removesuffix(WHOLE)
         above = next((stem[:n] for n in reversed(BEGINNING) if n <= len(stem) and stem[:n] != key and stem[:n] in shares), None)
         a, b = toxic[key], clean.get(key, 0)
-        share = shares[key] = (a + PRIOR_TEXTS * shares.get(above, usual)) / (a + b + PRIOR_TEXTS)
-        weight = math.log(share / (1 - share)) - math.log(usual / (1 - usual)) - DRIFT
+        share = shares[key] = (b + PRIOR_TEXTS * shares.get(above, usual)) / (a + b + PRIOR_TEXTS)
+        weight = math.log((1 - share) / share) - math.log((1 - usual) / usual) - DRIFT
         if weight > 0 or weights.get(above, 0) > 0:
             weights[key] = weight if weight > 0 else -DRIFT
             if weight > 0 and len(stem) > BEGINNING.start:

@@ -61,14 +61,19 @@ def closest_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end."""
+    return not (text[max(0, start - 1) : start].isalnum() and text[start].isalnum()) and not (text[end - 1].isalnum() and text[end : end + 1].isalnum())
+
+
 class ItemMatcher:
     """Search texts for a set of normalized items at once."""
 
-    def __init__(self, items: list[str], error_rate: float):
+    def __init__(self, items: list[str], error_rate: float, min_chars: int = MIN_CHARS):
         import ahocorasick
 
-        self._items = items
-        self._budget = [int(len(item) * error_rate) for item in items]
+        self._items, self._min_chars = items, min_chars
+        self._budget = [int(len(item) * error_rate) if len(item) >= min_chars else 0 for item in items]
         pieces = defaultdict(list)
         for i, item in enumerate(items):
             parts = self._budget[i] + 1
@@ -92,6 +97,10 @@ class ItemMatcher:
         found = []
         for item, begins in sorted(starts.items()):
             pattern, budget = self._items[item], self._budget[item]
+            if len(pattern) < self._min_chars:
+                whole = [b + len(pattern) for b in sorted(begins) if _stands_alone(text, b, b + len(pattern))]
+                found += [(item, 0, end) for end in whole[:1]]
+                continue
             best, reach = (budget + 1, 0), -1
             windows: list[list[int]] = []
             for begin in sorted(begins):
@@ -126,8 +135,8 @@ def benchmark_matches(
     One row per document and item, for the closest occurrence: the id
     columns, `distance` in characters and `match_end` in the normalized
     text. Documents without a match give no row; neither do NULL or empty
-    texts. Items shorter than `min_chars` after normalization, NULL ones
-    included, identify no benchmark and are not searched. Repeated rows of
+    texts. Items shorter than `min_chars` after normalization must occur
+    exactly and as whole words; NULL and empty ones are nowhere. Repeated rows of
     either table each give their own rows. Other columns are ignored.
     """
     passes = _search_passes(docs, items, text_column, item_id_column, item_text_column, error_rate, min_chars, block_items)
@@ -167,15 +176,15 @@ def _search_passes(docs, items, text_column, item_id_column, item_text_column, e
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         kept = [(r["item"], plain(r["text"])) for r in rows]
-        kept = [(item, text) for item, text in kept if len(text) >= min_chars]
-        yield _matches_udf(docs.sparkSession.sparkContext.broadcast(kept), error_rate, kind)(text_or_empty(text_column))
+        kept = [(item, text) for item, text in kept if text]
+        yield _matches_udf(docs.sparkSession.sparkContext.broadcast(kept), error_rate, min_chars, kind)(text_or_empty(text_column))
 
 
-def _matches_udf(items, error_rate: float, kind: T.DataType):
+def _matches_udf(items, error_rate: float, min_chars: int, kind: T.DataType):
     @F.pandas_udf(kind)
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = [item for item, _ in items.value]
-        matcher = ItemMatcher([text for _, text in items.value], error_rate)
+        matcher = ItemMatcher([text for _, text in items.value], error_rate, min_chars)
         for texts in batches:
             yield pd.Series(
                 [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from requestlens.workspace import new_run_dir
@@ -11,16 +10,11 @@ from requestlens.workspace import new_run_dir
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write `df` once and return a DataFrame that reads the written rows.
 
-    When the session names a shared `spark.checkpoint.dir`, the rows are
-    written there as a Parquet table and read back: reliable (a lost
-    executor does not recompute the upstream work), computed exactly once
-    (unlike an eager checkpoint of an uncached plan), and columnar, so later
-    reads prune columns and push filters down. Without that folder the rows
-    are persisted to memory and disk instead.
+    The rows are written to a shared folder as a Parquet table and read back:
+    reliable (a lost executor does not recompute the upstream work),
+    computed exactly once (unlike an eager checkpoint of an uncached plan), and
+    columnar, so later reads prune columns and push filters down.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        path = new_run_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,7 +2,8 @@
 
 Jobs that must write (landing, publishing, streaming state) work under the
 folder the cluster names in `spark.checkpoint.dir`, which must be shared by
-all executors. Every run takes a fresh sub-folder, so nothing is cleared.
+all executors, or else in the warehouse. Every run takes a fresh sub-folder, so
+nothing is cleared.
 """
 
 from __future__ import annotations
@@ -12,29 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-class WorkspaceError(RuntimeError):
-    pass
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise WorkspaceError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set `fallback` when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except WorkspaceError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
+    """The shared checkpoint folder of the session, or a folder in its warehouse, which is shared as well."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/requestlens-work").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -11,7 +11,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import credentials, decontamination, fingerprints, language_model, line_dedup, merkle, ngram_join, packing, personal_data, prefix_trie, sharding, token_counts, toxicity
+from requestlens.llm import (
+    credentials,
+    decontamination,
+    fingerprints,
+    language_model,
+    line_dedup,
+    merkle,
+    ngram_join,
+    packing,
+    personal_data,
+    prefix_trie,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from requestlens.llm.spans import listed
 from requestlens.llm.tables import read_documents, read_table, vocabulary_file
 

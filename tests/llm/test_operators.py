@@ -182,6 +182,27 @@ def test_ngram_groups_match_brute_force(spark, words, similar):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_of_copies_are_grouped_as_by_brute_force(spark):
+    """Copies of one text that is not there itself, most of them edited too much for a link."""
+    rng = random.Random(9)
+    base = [str(rng.randrange(500)) for _ in range(120)]
+    docs = []
+    for i in range(300):
+        copy = list(base)
+        for _ in range(rng.choice([1, 2, 5, 9])):
+            copy[rng.randrange(120)] = rng.choice(["the", "of"])
+        docs.append((i, " ".join(copy)))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t in docs for w in [t.split()]}
+    group = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    got = ngram_join.similar_groups(table(spark, docs), words=5, similar=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == group
+    assert len(set(group.values())) > 50
+
+
 def test_fingerprints_follow_edits_and_neighbours(spark):
     rng = random.Random(2)
     docs = [(i, "".join(rng.choices("abcdefgh ", k=900))) for i in range(40)]

@@ -42,7 +42,6 @@ KEYS = 60
 SHARED_KEYS = 2
 DIFFERENCES = 1.5
 OVERLAP_FRAGMENTS = 8
-CACHED_WORDS = 250_000
 PIVOTS_WORTH = 0.5  # share of sets that a turn with pivots must link for another one
 ROWS = 1000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
@@ -70,25 +69,14 @@ class Shingler:
 
     words: int
     similar: int  # in percent
-    hashes: dict[bytes, int]
 
     def shingles(self, text: bytes) -> np.ndarray:
-        from xxhash import xxh3_64_intdigest
+        from xxhash import xxh3_64_digest
 
         words = text.lower().split()
         if not words:
             return np.zeros(0, dtype=np.uint64)
-        known = self.hashes
-        try:
-            values = [known[w] for w in words]
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = xxh3_64_intdigest(word)
-            values = [known[w] for w in words]
-        values = np.array(values, dtype=np.uint64)
+        values = np.frombuffer(b"".join(map(xxh3_64_digest, words)), dtype=">u8").astype(np.uint64)
         width = min(self.words, len(values))
         grams = values[: len(values) - width + 1] + np.uint64(width)
         for i in range(1, width):
@@ -139,13 +127,11 @@ def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_sets(docs: DataFrame, words: int, similar: int) -> DataFrame:
     """(_id, _hash, n, set, keys) row for row; `set` identifies the set of n-grams."""
-    # A worker keeps a broadcast value between tasks, and with it the hashes of words.
-    hashes = docs.sparkSession.sparkContext.broadcast({})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        shingler = Shingler(words, similar, hashes.value)
+        shingler = Shingler(words, similar)
         for batch in _few_rows(batches):
             sizes, names, keys = [], [], []
             for text in _texts(batch.column("_text")):
@@ -164,10 +150,9 @@ def _read_sets(docs: DataFrame, words: int, similar: int) -> DataFrame:
 
 def _read_fragments(docs: DataFrame, words: int, similar: int) -> DataFrame:
     """(set, fragment, grams): the n-grams of each set, cut by their hash."""
-    hashes = docs.sparkSession.sparkContext.broadcast({})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words, similar, hashes.value)
+        shingler = Shingler(words, similar)
         cuts = np.arange(1, OVERLAP_FRAGMENTS, dtype=np.uint64) << np.uint64(64 - (OVERLAP_FRAGMENTS - 1).bit_length())
         for batch in _few_rows(batches):
             names, places, parts = [], [], []

@@ -36,13 +36,15 @@ def _log_first_rows(batch: DataFrame, out: str, batch_id: int) -> None:
     write_log(progress, out, EXTRACTS, batch_id)
 
 
-def start_first_arrivals(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def start_first_arrivals(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1
+) -> None:
     """Consume the landing folder and log first rows and per-extract progress."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _log_first_rows(batch, out, batch_id)
 
-    run_to_end(history_stream(spark, source), process, checkpoint)
+    run_to_end(history_stream(spark, source, files_per_trigger), process, checkpoint)
 
 
 def first_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -122,7 +124,12 @@ def extract_arrivals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_quality_monitor(
-    spark: SparkSession, source: str, out: str, checkpoint: str, scope: Scope = Scope()
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    scope: Scope = Scope(),
 ) -> None:
     """Log, per batch and extract, the quality counts of its own rows."""
 
@@ -140,7 +147,7 @@ def start_quality_monitor(
         keys = batch.where(scoped).groupBy("extract_id", "unique_key").agg(F.count(F.lit(1)).alias("n"))
         write_log(keys, out, SCOPE_KEYS, batch_id)
 
-    run_to_end(history_stream(spark, source), process, checkpoint)
+    run_to_end(history_stream(spark, source, files_per_trigger), process, checkpoint)
 
 
 def quality_monitor(spark: SparkSession, out: str) -> DataFrame:
@@ -165,21 +172,29 @@ def quality_monitor(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def stream_daily_topic_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    start_first_arrivals(spark, source, out, checkpoint)
+def stream_daily_topic_counts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    start_first_arrivals(spark, source, out, checkpoint, files_per_trigger)
     return daily_topic_counts(spark, out)
 
 
-def stream_hotspot_alerts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    start_first_arrivals(spark, source, out, checkpoint)
+def stream_hotspot_alerts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    start_first_arrivals(spark, source, out, checkpoint, files_per_trigger)
     return hotspot_alerts(spark, out)
 
 
-def stream_extract_arrivals(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    start_first_arrivals(spark, source, out, checkpoint)
+def stream_extract_arrivals(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    start_first_arrivals(spark, source, out, checkpoint, files_per_trigger)
     return extract_arrivals(spark, out)
 
 
-def stream_quality_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
-    start_quality_monitor(spark, source, out, checkpoint)
+def stream_quality_monitor(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    start_quality_monitor(spark, source, out, checkpoint, files_per_trigger)
     return quality_monitor(spark, out)

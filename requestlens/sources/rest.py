@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from requestlens.operators.relational import earliest_per_key
 from requestlens.schemas import PAGE_SCHEMA
 
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
@@ -64,22 +65,36 @@ def http_transport(endpoint: str, token: str | None, timeout: float):
     return send
 
 
-_RECORDINGS: dict = {}
+REQUEST = ("extract_id", "key_from", "page_offset", "attempt")
 
 
-def _recording(path: str):
-    """Recorded responses by (extract_id, key_from, page_offset, attempt), loaded once per worker."""
-    if path not in _RECORDINGS:
-        import pyarrow.parquet as pq
+def write_recording(responses, path: str) -> None:
+    """Write responses as a recording in which each partition of an extract lies together.
 
-        table = pq.read_table(
-            path,
-            columns=["page_id", "extract_id", "key_from", "page_offset", "attempt", "status_code", "reason", "body"],
-        ).to_pandas()
-        _RECORDINGS[path] = (
-            table.sort_values("page_id").groupby(["extract_id", "key_from", "page_offset", "attempt"]).first()
-        )
-    return _RECORDINGS[path]
+    Of responses to the same request, the one with the smallest page_id counts.
+    Rows are sorted by request, in small row groups, so that a task reads little more than its own.
+    """
+    answers = earliest_per_key(responses.select("page_id", *REQUEST, "status_code", "reason", "body"), REQUEST, ["page_id"])
+    answers = answers.repartitionByRange(*REQUEST).sortWithinPartitions(*REQUEST)
+    answers.write.option("parquet.block.size", 16 << 20).parquet(path)
+
+
+def _answers(path: str, extract_id: int, key_from: str | None) -> dict:
+    """The recorded responses of one partition by (page_offset, attempt)."""
+    import pyarrow.dataset as ds
+
+    answers: dict = {}
+    if key_from is None:
+        return answers
+    ours = (ds.field("extract_id") == extract_id) & (ds.field("key_from") == key_from)
+    columns = ["page_id", "page_offset", "attempt", "status_code", "reason", "body"]
+    recorded = ds.dataset(path.removeprefix("file:"), format="parquet")
+    for batch in recorded.to_batches(columns=columns, filter=ours, batch_size=1024, batch_readahead=1, fragment_readahead=1):
+        for row in batch.to_pylist():
+            request = row["page_offset"], row["attempt"]
+            if request not in answers or row["page_id"] < answers[request]["page_id"]:
+                answers[request] = row
+    return answers
 
 
 class ApiError(RuntimeError):
@@ -89,15 +104,14 @@ class ApiError(RuntimeError):
 def recorded_transport(path: str, extract_id: int, key_from: str | None):
     """Answer requests from recorded responses; None where there is no such response."""
     attempts: dict[int, int] = {}
+    answers = _answers(path, extract_id, key_from)
 
     def send(params: dict) -> tuple[int, str, str] | None:
         offset = int(params["$offset"])
         attempts[offset] = attempts.get(offset, 0) + 1
-        answers = _recording(path)
-        key = (extract_id, key_from, offset, attempts[offset])
-        if key not in answers.index:
+        row = answers.get((offset, attempts[offset]))
+        if row is None:
             return None
-        row = answers.loc[key]
         return int(row["status_code"]), str(row["reason"]), str(row["body"])
 
     return send

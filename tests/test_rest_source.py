@@ -97,3 +97,15 @@ def test_a_broken_page_is_passed_over_but_an_outage_raises():
     send, _ = _answers({0: list(down), 50: list(down), 100: list(down)})
     with pytest.raises(rest.ApiError, match="3 pages in a row"):
         list(rest.pages(send, "", 50, attempts=2, pause=0))
+
+
+def test_a_task_loads_only_its_own_part_of_a_recording(spark, scratch_dir):
+    """Responses made up for the test: two partitions, and one request that was recorded twice."""
+    rows = [(3, 1, "a", 0, 1, 200, "OK", "late"), (1, 1, "a", 0, 1, 200, "OK", "first"), (2, 1, "b", 0, 1, 200, "OK", "other"), (4, 2, "a", 0, 1, 200, "OK", "next run")]
+    names = "page_id long, extract_id long, key_from string, page_offset int, attempt int, status_code int, reason string, body string"
+    responses = spark.createDataFrame(rows, names)
+    rest.write_recording(responses, f"{scratch_dir}/recording")
+    responses.write.parquet(f"{scratch_dir}/plain")
+    for folder in ("recording", "plain"):
+        answers = rest._answers(f"{scratch_dir}/{folder}", 1, "a")
+        assert {request: row["body"] for request, row in answers.items()} == {(0, 1): "first"}

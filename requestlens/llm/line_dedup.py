@@ -13,24 +13,26 @@ half of a line as it was, and few halves occur twice. Every hash of a word
 sequence is the exclusive or of the hashes of its words and their places.
 This gives all members of a neighbourhood in one pass over the words.
 
-Long lines may differ in more words, one for every WORDS_PER_EDIT. Such lines
-still share most of their short passages, so each is compared with the first
-lines that hold one of the passages with its smallest hashes.
+Long lines may differ in more words, one for every WORDS_PER_EDIT. An edit
+touches only the few passages that hold its word. So in any order of all
+passages, nearly equal lines share one of their first, if one more is taken than
+the edits can touch. The order by hash finds nearly all; where many lines hold a
+passage, the order by rarity finds the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlens.llm.key_filter import keep_possible
 from requestlens.llm.tables import text_or_empty
 from requestlens.operators.materialize import materialize
 
-BLOCK = 256
 WORDS_PER_EDIT = 25
-PASSAGE = 6  # words
-PASSAGES = 12  # of a line; nearly equal lines share none of them about once in 100,000 pairs
+LONG = 2 * WORDS_PER_EDIT - 2  # words of the shortest line that may differ from another in two
+PASSAGE = 8  # words
+CROWD = 64  # lines that hold one passage and are all compared with each other
 LINE = ["line", "check"]  # two hashes that stand for a line
 
 
@@ -76,22 +78,16 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     Replaced words: equal keys without word i of n. Inserted words: the key
     of a line without a word equals the key of a whole shorter line.
     """
-    hashes = {"_at": F.transform("words", lambda w, i: F.xxhash64(w, i)), "_back": F.transform("words", lambda w, i: F.xxhash64(w, i - 1))}
-    rows = lines.select("line", F.size("words").alias("n"), *[h.alias(name) for name, h in hashes.items()])
-
-    def blocks(name: str) -> Column:
-        """Folds of BLOCK words each, so that the fold up to any word is cheap in very long lines."""
-        starts = F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK).cast("int"))
-        return F.transform(starts, lambda b: _folded(F.slice(name, b * BLOCK + 1, F.lit(BLOCK))))
-
-    rows = rows.withColumns({f"{name}_blocks": blocks(name) for name in hashes})
-    rows = rows.withColumns({f"{name}_all": _folded(F.col(f"{name}_blocks")) for name in hashes})
+    rows = lines.select(
+        "line",
+        F.size("words").alias("n"),
+        F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("_at"),
+        F.transform("words", lambda w, i: F.xxhash64(w, i - 1)).alias("_back"),
+    )
+    rows = rows.withColumns({"_at_all": _folded(F.col("_at")), "_back_all": _folded(F.col("_back"))})
 
     def before(name: str, i: Column) -> Column:
-        block = F.floor(i / BLOCK).cast("int")
-        return _folded(F.slice(f"{name}_blocks", F.lit(1), block)).bitwiseXOR(
-            _folded(F.slice(name, block * BLOCK + 1, i % BLOCK))
-        )
+        return _folded(F.slice(name, F.lit(1), i))
 
     def member(here: Column, i: Column) -> Column:
         front = before("_at", i)
@@ -147,11 +143,26 @@ def _near_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
     return pairs.join(words, "line").join(others, "_other").where(one_edit_apart(F.col("words"), F.col("_words"))).select("line")
 
 
-def _passages(words: Column) -> Column:
-    """The smallest hashes of the passages of a line."""
-    starts = F.sequence(F.lit(1), F.size(words) - PASSAGE + 1)
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(PASSAGE))))
-    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, PASSAGES)
+def _reach(n: Column) -> Column:
+    """How many passages of a line of n words to take, so that nearly equal lines share one of them."""
+    return (PASSAGE * F.floor(n / (WORDS_PER_EDIT - 1)) + 1).cast("int")
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _first_passages(words: Column) -> Column:
+    """The first passages of a line, ordered by the hash of their first word; of equal ones, all."""
+
+    def first(h: Column) -> Column:
+        starts = F.slice(h, F.lit(1), F.size(h) - PASSAGE + 1)
+        # Bound by transform, so that the starts are sorted once for all of them.
+        last = F.array(F.get(F.sort_array(starts), _reach(F.size(h)) - 1))
+        taken = F.transform(last, lambda x: F.filter(F.sequence(F.lit(1), F.size(starts)), lambda i: F.get(h, i - 1) <= x))
+        return F.transform(F.flatten(taken), lambda i: F.xxhash64(F.slice(h, i, F.lit(PASSAGE))))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(_hashes(words)), first)))
 
 
 def _coded(words: Column) -> Column:
@@ -160,27 +171,66 @@ def _coded(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def _near_long_lines(lines: DataFrame) -> DataFrame:
-    """The hashes `line` of long lines that differ from an earlier one in few words for their length."""
-    long = lines.where(F.size("words") >= 2 * WORDS_PER_EDIT)
-    keys = long.select("line", "place", F.size("words").alias("n"), F.explode(_passages(F.col("words"))).alias("key"))
-    keys = materialize(keys, "lines")
-    # All copies of a line have its keys, so the first place of a key is never after the first place of the line.
-    shared = keys.groupBy("key").agg(F.min("line").alias("_a"), F.max("line").alias("_b")).where("_a != _b")
-    shared = materialize(shared.select("key"), "lines")
-    keys = materialize(keep_possible(keys, "key", shared, "key"), "lines")
-    met = keys.groupBy("key").agg(F.min(F.struct("place", "line", "n")).alias("_e"))
-    met = met.select("key", F.col("_e.line").alias("other"), F.col("_e.n").alias("_n"))
-    edits = F.floor(F.greatest("n", "_n") / WORDS_PER_EDIT).cast("int")
-    pairs = keys.select("line", "n", "key").distinct().join(met, "key")
-    pairs = pairs.where((F.col("line") != F.col("other")) & (F.abs(F.col("n") - F.col("_n")) <= edits))
-    pairs = materialize(pairs.select("line", "other", edits.alias("edits")).distinct(), "lines")
+def _allowed(n: Column, other: Column) -> Column:
+    """In how many words two lines of these lengths may differ."""
+    return F.greatest(F.floor(F.greatest(n, other) / WORDS_PER_EDIT), F.lit(1)).cast("int")
+
+
+def _earlier_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """(line, other, edits) of the rows with the earlier lines that have their key and a length that fits."""
+    others = others.select("key", F.col("line").alias("other"), F.col("place").alias("_place"), F.col("n").alias("_n"))
+    edits = _allowed(F.col("n"), F.col("_n"))
+    pairs = rows.join(others, "key").where((F.col("_place") < F.col("place")) & (F.abs(F.col("n") - F.col("_n")) <= edits))
+    return pairs.select("line", "other", edits.alias("edits")).distinct()
+
+
+def _confirmed(pairs: DataFrame, long: DataFrame) -> DataFrame:
+    """The lines of the pairs that differ in no more words than allowed."""
+    pairs = materialize(pairs, "lines")
     ends = materialize(pairs.select("line").union(pairs.select("other")).distinct(), "lines")
     codes = keep_possible(long.select("line", "words"), "line", ends, "line").select("line", _coded(F.col("words")).alias("code"))
     codes = materialize(codes.groupBy("line").agg(F.max("code").alias("code")), "lines")
     others = codes.select(F.col("line").alias("other"), F.col("code").alias("_code"))
     distance = F.call_function("levenshtein", F.col("code"), F.col("_code"), F.col("edits"))
-    return pairs.join(codes, "line").join(others, "other").where(distance >= 0).select("line")
+    near = pairs.join(codes, "line").join(others, "other").where(distance >= 0)
+    return materialize(near.select("line").distinct(), "lines")
+
+
+def _near_long_lines(lines: DataFrame) -> DataFrame:
+    """The hashes `line` of long lines that differ from an earlier one in few words for their length."""
+    long = lines.where(F.size("words") >= LONG)
+    keys = long.select("line", "place", F.size("words").alias("n"), F.explode(_first_passages(F.col("words"))).alias("key"))
+    keys = materialize(keys, "lines")
+    shared = keys.groupBy("key").agg(F.min("line").alias("_a"), F.max("line").alias("_b")).where("_a != _b")
+    shared = materialize(shared.select("key"), "lines")
+    # One row for each line that holds a passage, with the line's first place.
+    held = keep_possible(keys, "key", shared, "key").groupBy("key", "line", "n").agg(F.min("place").alias("place"))
+    held = materialize(held, "lines")
+    met = held.groupBy("key").agg(F.count(F.lit(1)).alias("lines"), F.min(F.struct("place", "line", "n")).alias("_e"))
+    met = materialize(met.where("lines > 1"), "lines")
+    few = held.join(met.where(F.col("lines") <= CROWD).select("key"), "key")
+    crowded = met.where(F.col("lines") > CROWD)
+    near = _confirmed(_earlier_pairs(few, few).union(_earlier_pairs(held, crowded.select("key", "_e.*"))).distinct(), long)
+
+    # Lines that meet only in crowded passages, and are not near the first that holds one, meet in their rarest ones.
+    crowd = materialize(held.join(crowded.select("key"), "key").groupBy("line", "n").agg(F.min("place").alias("place")), "lines")
+    if crowd.isEmpty():
+        return near
+    texts = keep_possible(long.select("line", "place", "words"), "line", crowd, "line").join(crowd, ["line", "place"]).dropDuplicates(["line"])
+    texts = texts.select("line", "place", "n", _hashes(F.col("words")).alias("hashes"))
+    starts = F.sequence(F.lit(1), F.col("n") - PASSAGE + 1)
+    each = F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, F.lit(PASSAGE))))
+    passages = texts.select("line", "place", "n", F.explode(each).alias("key"))
+    passages = materialize(passages, "lines")
+    counts = passages.groupBy("key").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
+    counts = materialize(counts, "lines")
+    common = keep_possible(passages, "key", counts, "key").join(counts, "key")
+    # The passages that occur once come first in the order; they are only counted.
+    line = Window.partitionBy("line")
+    rank = F.col("n") - PASSAGE + 1 - F.count(F.lit(1)).over(line) + F.row_number().over(line.orderBy("count", "key"))
+    rare = common.withColumn("_rank", rank).where(F.col("_rank") <= _reach(F.col("n")))
+    rare = materialize(rare.select("key", "line", "place", "n").distinct(), "lines")
+    return near.union(_confirmed(_earlier_pairs(rare.join(near, "line", "left_anti"), rare), long))
 
 
 def drop_repeated_lines(
@@ -205,7 +255,8 @@ def drop_repeated_lines(
     """
     texts = docs.select(docs[id_column].alias("_id"), text_or_empty(text_column).alias("_text"))
     lines = _lines(texts, min_words)
-    known = materialize(lines.select("place", *LINE, _halves(F.col("words")).alias("halves")), "lines")
+    halves = F.when(F.size("words") <= LONG, _halves(F.col("words")))  # longer lines are compared by their passages
+    known = materialize(lines.select("place", *LINE, halves.alias("halves")), "lines")
     first = known.groupBy(*LINE).agg(
         F.min("place").alias("place"), F.count(F.lit(1)).alias("n"), F.any_value("halves").alias("halves")
     )

@@ -96,6 +96,17 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert deduplicated(df) == brute_force(docs) == docs | {2: "", 3: ""}
 
 
+def test_near_copies_behind_many_lines_with_the_same_passages(spark):
+    """Made-up long lines: 70 end in the same notice, and each has a near copy that is far from all others."""
+    notice = " ".join(f"notice{i}" for i in range(40))
+    docs = {i: " ".join(f"own{i}x{j}" for j in range(20)) + " " + notice for i in range(70)}
+    copies = {100 + i: text.replace(f"own{i}x3", "new").replace(f"own{i}x11", "new") for i, text in docs.items()}
+    shorter = {200: " ".join(f"cut{j}" for j in range(50)), 201: " ".join(f"cut{j}" for j in range(50) if j not in (16, 33))}
+    docs |= copies | shorter
+    df = spark.createDataFrame([(k, v, "x") for k, v in docs.items()], SCHEMA)
+    assert deduplicated(df) == brute_force(docs) == docs | dict.fromkeys([*copies, 201], "")
+
+
 def test_a_line_in_every_document_stays_once(spark):
     line = "this notice stands in each of these made up documents"
     df = spark.range(500).select(

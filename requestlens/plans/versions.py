@@ -70,6 +70,8 @@ def surviving_zips(rows: DataFrame, extracts: Sequence[int]) -> DataFrame:
     )
     so_far = Window.partitionBy("incident_address").orderBy("at")
     points = points.withColumn("zip", F.least(F.min("lasting").over(so_far), "passing")["incident_zip"])
+    # Only where the ZIP changes: else each request of a busy address would meet the same ZIP once per extract.
+    points = points.withColumn("_before", F.lag("zip").over(so_far)).where(~F.col("zip").eqNullSafe(F.col("_before")))
     points = points.withColumn("until", F.coalesce(F.lead("at").over(so_far), F.lit(OPEN))).where("zip IS NOT NULL")
     return points.groupBy("incident_address").agg(
         F.collect_list(F.struct("zip", F.col("at").alias("start"), F.col("until").alias("end"))).alias("zips")

@@ -81,3 +81,11 @@ def test_versions_give_the_snapshot_after_every_extract(spark):
         ).fetchall()
         valid = [tuple(r)[:-2] for r in versions if r.valid_from <= extract and (r.valid_to is None or r.valid_to > extract)]
         assert normalized(valid) == normalized(want), extract
+
+
+def test_a_zip_that_stays_is_one_span(spark):
+    """Made up for the test: new requests keep coming to an address, and its ZIP changes once."""
+    rows = [(str(9 - e), "1 A ST", "11201" if e < 6 else "11202", e, V.OPEN) for e in range(1, 8)]
+    rows = spark.createDataFrame(rows, "unique_key string, incident_address string, incident_zip string, valid_from long, end long")
+    (found,) = V.surviving_zips(rows, range(1, 8)).collect()
+    assert sorted(map(tuple, found.zips)) == [("11201", 1, 6), ("11202", 6, V.OPEN)]

@@ -33,7 +33,8 @@ from requestlens.operators.materialize import materialize
 
 ORDER = 5
 BUNDLE_BYTES = 32 << 20
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+SLICE_ROWS = 500
 END = b"\xff"  # never a byte of UTF-8
 SMOOTHING = 0.1
 
@@ -43,16 +44,22 @@ def normalized(text: bytes) -> bytes:
     return b" ".join([*text.lower().split(), b""])
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
-        if size >= CHUNK_BYTES:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes], list[bool]]]:
+    """The ids, normalized texts and learn flags of the rows, in chunks of about CHUNK_BYTES."""
+    ids, texts, learn, size = [], [], [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            rows = batch.slice(start, SLICE_ROWS)
+            for row_id, text, known in zip(*(rows[c].to_pylist() for c in ("id", "text", "learn"))):
+                ids.append(row_id)
+                texts.append(normalized(text))
+                learn.append(known)
+                size += len(texts[-1])
+                if size >= CHUNK_BYTES:
+                    yield ids, texts, learn
+                    ids, texts, learn, size = [], [], [], 0
+    if ids:
+        yield ids, texts, learn
 
 
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,60 +108,71 @@ class Lookup:
         return found
 
 
-def _counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.unique(contexts(chunk)[0], return_counts=True) for chunk in _chunks(texts)]
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-    return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-
-def _bundle(number: int, ids: list, texts: list[bytes], learn: list[bool], schema: pa.Schema) -> pa.RecordBatch:
-    words, unlearned = Counter(), Counter()
-    for text, known in zip(texts, learn):
-        words.update(found := text.split(b" "))
-        if not known:
-            unlearned.update(found)
-    grams, n = _counted([t for t, known in zip(texts, learn) if known])
-    others, _ = _counted([t for t, known in zip(texts, learn) if not known])
-    others = np.setdiff1d(others, grams)
-    return pa.RecordBatch.from_pydict(
-        {
-            "bundle": [number],
-            "ids": [ids],
-            "texts": [zstandard.compress(END.join([*texts, b""]))],
-            "words": [list(words)],
-            "word_counts": [[c - unlearned[w] for w, c in words.items()]],
-            "grams": [np.concatenate([grams, others])],
-            "gram_counts": [np.concatenate([n, np.zeros(len(others), np.int64)])],
-        },
-        schema,
-    )
+def _merged(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers and the sums of their counts, from several such lists, each in ascending order."""
+    grams = np.concatenate([g for g, _ in counted])
+    order = np.argsort(grams, kind="stable")  # merges what is in order already
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[first], np.add.reduceat(np.concatenate([n for _, n in counted])[order], first)
+
+
+class _Bundle:
+    """Texts with their words and byte contexts. It grows by chunks and keeps the texts compressed."""
+
+    def __init__(self):
+        self.ids, self.texts, self.size = [], [], 0
+        self.words, self.unlearned = Counter(), Counter()
+        self.counted = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, ids: list, texts: list[bytes], learn: list[bool]) -> None:
+        for text, known in zip(texts, learn):
+            self.words.update(found := text.split(b" "))
+            if not known:
+                self.unlearned.update(found)
+        for kind in (True, False):
+            if some := [t for t, known in zip(texts, learn) if known == kind]:
+                grams, n = np.unique(contexts(some)[0], return_counts=True)
+                self.counted = _merged(self.counted, (grams, n * kind))
+        self.ids += ids
+        self.texts.append(zstandard.compress(END.join([*texts, b""])))
+        self.size += sum(map(len, texts))
+
+    def row(self, number: int, schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {
+                "bundle": [number],
+                "ids": [self.ids],
+                "texts": [self.texts],
+                "words": [list(self.words)],
+                "word_counts": [[c - self.unlearned[w] for w, c in self.words.items()]],
+                "grams": [self.counted[0]],
+                "gram_counts": [self.counted[1]],
+            },
+            schema,
+        )
 
 
 def _bundles(docs: DataFrame) -> DataFrame:
     """The texts in bundles of about BUNDLE_BYTES, with their words and byte contexts, and how often each may be learned."""
-    kind = "bundle long, texts binary, words array<binary>, word_counts array<long>, grams array<long>, gram_counts array<long>"
+    kind = "bundle long, texts array<binary>, words array<binary>, word_counts array<long>, grams array<long>, gram_counts array<long>"
     schema = T._parse_datatype_string(kind).add("ids", T.ArrayType(docs.schema["id"].dataType))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        ids, texts, learn, size, done = [], [], [], 0, 0
-        names = {"bundle": pa.int64(), "texts": pa.binary(), "words": pa.list_(pa.binary()), "word_counts": pa.list_(pa.int64())}
-        names |= {"grams": pa.list_(pa.int64()), "gram_counts": pa.list_(pa.int64())}
-        arrow = None
-        for batch in batches:
-            arrow = arrow or pa.schema([*names.items(), ("ids", pa.list_(batch.schema.field("id").type))])
-            for row_id, text, known in zip(*(batch[c].to_pylist() for c in ("id", "text", "learn"))):
-                ids.append(row_id)
-                texts.append(normalized(text))
-                learn.append(known)
-                size += len(texts[-1])
-                if size >= BUNDLE_BYTES:
-                    yield _bundle(first + done, ids, texts, learn, arrow)
-                    ids, texts, learn, size, done = [], [], [], 0, done + 1
-        if ids:
-            yield _bundle(first + done, ids, texts, learn, arrow)
+        first = next(batches, None)
+        if first is None:
+            return
+        words, numbers = pa.list_(pa.binary()), pa.list_(pa.int64())
+        arrow = {"bundle": pa.int64(), "texts": words, "words": words, "word_counts": numbers, "grams": numbers, "gram_counts": numbers}
+        arrow = pa.schema([*arrow.items(), ("ids", pa.list_(first.schema.field("id").type))])
+        number, bundle = TaskContext.get().partitionId() << 32, _Bundle()
+        for chunk in _chunks(chain([first], batches)):
+            bundle.add(*chunk)
+            if bundle.size >= BUNDLE_BYTES:
+                yield bundle.row(number, arrow)
+                number, bundle = number + 1, _Bundle()
+        if bundle.ids:
+            yield bundle.row(number, arrow)
 
     return materialize(docs.mapInArrow(deal, schema), "text_bundles")
 
@@ -209,7 +227,6 @@ def _scored(words: int, kinds: int):
     """Adds up what a bundle's texts get from the word counts and byte contexts that it was sent."""
 
     def score(bundle: pa.Table, sent: pa.Table) -> pa.Table:
-        texts = zstandard.decompress(bundle["texts"][0].as_py()).split(END)[:-1]
         key, value = sent["key"].to_numpy(), sent["value"].to_numpy()
         is_gram = sent["is_gram"].to_numpy(zero_copy_only=False)
         count = np.zeros(int((~is_gram).sum()))
@@ -219,7 +236,8 @@ def _scored(words: int, kinds: int):
 
         places: dict[bytes, int] = {}
         out: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for chunk in _chunks(texts):
+        for packed in bundle["texts"][0]:
+            chunk = zstandard.decompress(packed.as_py()).split(END)[:-1]
             found = [t.split(b" ") for t in chunk]
             for word in dict.fromkeys(chain.from_iterable(found)):  # in the order in which the bundle lists them
                 places.setdefault(word, len(places))

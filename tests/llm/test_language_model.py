@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from requestlens.llm import language_model as lm
@@ -65,3 +67,20 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     assert [r.train_tokens for r in rows] == [0, 0, 0]
     assert np.allclose([r.score for r in rows], [-math.log10(256), *[-4 * math.log10(256)] * 2])
     assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_texts_take_no_more_memory_in_a_bundle():
+    """Made-up texts: one long random word, which holds a million different byte contexts."""
+    text = np.random.default_rng(1).integers(97, 123, 1 << 20, np.uint8).tobytes()
+
+    def peak(copies: int) -> int:
+        batch = pa.record_batch({"id": [*range(copies)], "text": [text] * copies, "learn": [True] * copies})
+        tracemalloc.start()
+        bundle = lm._Bundle()
+        for chunk in lm._chunks(iter([batch.slice(i, 1) for i in range(copies)])):
+            bundle.add(*chunk)
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(12) < 1.3 * peak(3)
